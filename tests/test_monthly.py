@@ -1,0 +1,12 @@
+import pytest
+
+from tests.conftest import scale_dir
+from tests.oracle import assert_matches
+from wxroll.plans import monthly
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+def test_temp_stats_monthly_matches_sql(spark, sf):
+    folder = scale_dir(sf)
+    df = monthly.run_temp_stats_monthly(spark, folder)
+    assert_matches(df, folder, monthly.TEMP_STATS_MONTHLY_SQL, ["station_id", "year_month"], loose=("avg_temp_m",))
