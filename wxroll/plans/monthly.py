@@ -355,18 +355,18 @@ m AS (
 ),
 d AS (
     SELECT station_id, year_month,
-           count_if(tmax >= 35) AS desert_days,
-           count_if(tmax >= 30 AND tmax < 35) AS hot_days,
-           count_if(tmin >= 20) AS tropical_nights,
-           count_if(tmax >= 25 AND tmax < 30) AS summer_days,
-           count_if(tmed >= 5) AS vegetation_days,
-           count_if(tmin < 0) AS frost_days,
-           count_if(tmax < 0) AS ice_days,
-           count_if(rain_qty > 0) AS rainy_days
+           count(*) FILTER (WHERE tmax >= 35) AS desert_days,
+           count(*) FILTER (WHERE tmax >= 30 AND tmax < 35) AS hot_days,
+           count(*) FILTER (WHERE tmin >= 20) AS tropical_nights,
+           count(*) FILTER (WHERE tmax >= 25 AND tmax < 30) AS summer_days,
+           count(*) FILTER (WHERE tmed >= 5) AS vegetation_days,
+           count(*) FILTER (WHERE tmin < 0) AS frost_days,
+           count(*) FILTER (WHERE tmax < 0) AS ice_days,
+           count(*) FILTER (WHERE rain_qty > 0) AS rainy_days
     FROM days GROUP BY station_id, year_month
 ),
 s AS (
-    SELECT station_id, year_month, count_if(irradiance > 120) AS sunshine_hours_m
+    SELECT station_id, year_month, count(*) FILTER (WHERE irradiance > 120) AS sunshine_hours_m
     FROM hours GROUP BY station_id, year_month
 ),
 monthly AS (
