@@ -75,7 +75,7 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
     text = F.col("timestamp")
     return raw.where(parse_wall_clock(text).isNull()).withColumn(
         "reason",
-        F.when(text.isNull() | (F.trim(text) == ""), F.lit("missing")).otherwise(
+        F.when(text.isNull() | text.rlike(r"^\s*$"), F.lit("missing")).otherwise(
             F.lit("malformed")
         ),
     )
