@@ -53,3 +53,15 @@ def round_half_even(x: Column, digits: int) -> Column:
     if digits == 0:
         return F.rint(x) + F.lit(0.0)
     return F.rint(x * F.lit(scale)) / F.lit(scale) + F.lit(0.0)
+
+
+def utc_wall_clock(instant: Column, session_time_zone: str) -> Column:
+    """An instant (``timestamp``) as UTC wall-clock time (``timestamp_ntz``).
+
+    A cast to ``timestamp_ntz`` gives the wall clock of the session time zone;
+    converting that from the session zone to UTC makes the result independent
+    of the session setting.
+    """
+    return F.convert_timezone(
+        F.lit(session_time_zone), F.lit("UTC"), instant.cast("timestamp_ntz")
+    )
