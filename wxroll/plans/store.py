@@ -71,15 +71,7 @@ class StatsStore:
 
     def read(self, name: str) -> DataFrame:
         """The table, or an empty frame of its schema if it was never written."""
-        schema = self.schema(name)
-        try:
-            df = self.spark.read.schema(schema).parquet(self.path(name))
-            df.schema  # resolves the path now
-            return df.select(*schema.fieldNames())
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
-                raise
-            return self.spark.createDataFrame([], schema)
+        return read_table(self.spark, self.path(name), self.schema(name))
 
     def _write(self, name: str, rows: DataFrame, mode: str, dynamic: bool) -> None:
         w = rows.select(*self.schema(name).fieldNames()).write.mode(mode)
@@ -96,17 +88,42 @@ class StatsStore:
         self._write(name, rows, "append", False)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Inserts new keys and replaces existing ones, month by month.
-
-        Only the months present in ``rows`` are rewritten; rows of other
-        series in those months are carried over unchanged.
-        """
-        cols = self.schema(name).fieldNames()
-        rows = rows.select(*cols)
-        months = F.broadcast(rows.select("year_month").distinct())
-        stored = self.read(name).join(months, "year_month", "left_semi")
-        merged = materialize(upsert_rows(stored, rows, key).select(*cols))
-        self._write(name, merged, "overwrite", True)
+        """Inserts new keys and replaces existing ones, month by month."""
+        upsert_by_month(self.spark, self.path(name), rows, key, self.schema(name))
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table with a declared schema, or an empty frame if it does not exist."""
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.schema
+        return df.select(*schema.fieldNames())
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def upsert_by_month(
+    spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str], schema: T.StructType
+) -> None:
+    """Upserts ``rows`` into a table partitioned by ``year_month``.
+
+    Only the months present in ``rows`` are rewritten (dynamic partition
+    overwrite); stored rows of other keys in those months are carried over.
+    The month list is one row per calendar month touched, so it is broadcast.
+    """
+    cols = schema.fieldNames()
+    rows = rows.select(*cols)
+    months = F.broadcast(rows.select("year_month").distinct())
+    stored = read_table(spark, path, schema).join(months, "year_month", "left_semi")
+    merged = materialize(upsert_rows(stored, rows, key).select(*cols))
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("year_month")
+        .parquet(path)
+    )
 
 
 def create_store(
