@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxroll.functions.timeparts import days_in_month, month_start
+from wxroll.session import bounded_broadcast
 
 KEYS = ("station_id",)
 
@@ -37,17 +38,25 @@ def checkpoints(calendar: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     )
 
 
+# Checkpoint tables up to this many series are broadcast to the readings scan.
+MAX_BROADCAST_SERIES = 2_000_000
+
+
 def since_checkpoint(
     r: DataFrame, ckpt: DataFrame, keys: Sequence[str] = KEYS, inclusive: bool = True
 ) -> DataFrame:
     """Readings at (or, with ``inclusive=False``, strictly after) their series' cutoff.
 
     Series without a checkpoint keep all readings. ``ckpt`` has one row per
-    series, so the join neither multiplies nor drops readings.
+    series, so the join neither multiplies nor drops readings. Up to
+    ``MAX_BROADCAST_SERIES`` series the checkpoints are broadcast, so the
+    filter runs inside the scan stage without shuffling readings; beyond that
+    the join shuffles and adaptive execution splits skewed series.
     """
     after = F.col("ts") >= F.col("cutoff") if inclusive else F.col("ts") > F.col("cutoff")
+    small = bounded_broadcast(ckpt.select(*keys, "cutoff"), MAX_BROADCAST_SERIES)
     return (
-        r.join(ckpt.select(*keys, "cutoff"), list(keys), "left")
+        r.join(small, list(keys), "left")
         .where(F.col("cutoff").isNull() | after)
         .drop("cutoff")
     )

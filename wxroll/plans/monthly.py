@@ -142,7 +142,8 @@ def stored_calendar_check(calendar: DataFrame) -> DataFrame:
     bad_parts = c.where(
         (F.col("year_month") != F.col("year") * 100 + F.col("month")) | ~valid_month
     ).select("station_id", "year_month", F.lit("bad_parts").alias("problem"))
-    true_len = F.when(valid_month, days_in_month(F.col("year") * 100 + F.col("month")))
+    ym_month = F.col("year_month") % 100
+    true_len = F.when((ym_month >= 1) & (ym_month <= 12), days_in_month(F.col("year_month")))
     bad_length = c.where(
         F.coalesce(F.col("days_in_month") != true_len, F.lit(False))
     ).select("station_id", "year_month", F.lit("bad_length").alias("problem"))
@@ -471,3 +472,33 @@ UNION ALL
 SELECT DISTINCT station_id, year, month, year_month, days_in_month FROM stored_months s
 WHERE NOT EXISTS (SELECT 1 FROM monthly WHERE monthly.station_id = s.station_id AND monthly.year_month = s.year_month)"""
 )
+
+# Backfill rows from the earliest stored checkpoint month onward.
+MONTHLY_BACKFILL_SINCE_SQL = (
+    MONTHLY_STATS_SQL
+    + """
+SELECT * FROM monthly
+WHERE year_month >= (SELECT min(c) FROM (SELECT max(year_month) AS c FROM stored_months GROUP BY station_id))"""
+)
+
+STORED_CALENDAR_CHECK_SQL = """
+WITH c AS (SELECT DISTINCT station_id, year, month, year_month, days_in_month FROM stored_months),
+b AS (
+    SELECT station_id, min(make_date(year_month // 100, year_month % 100, 1)) AS lo,
+           max(make_date(year_month // 100, year_month % 100, 1)) AS hi
+    FROM c WHERE year_month % 100 BETWEEN 1 AND 12 GROUP BY station_id
+),
+g AS (
+    SELECT station_id, CAST(year(d) * 100 + month(d) AS INTEGER) AS year_month
+    FROM b, LATERAL (SELECT unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS d)
+    WHERE d > lo AND d < hi
+)
+SELECT station_id, year_month, 'bad_parts' AS problem FROM c
+WHERE year_month <> year * 100 + month OR month NOT BETWEEN 1 AND 12
+UNION ALL
+SELECT station_id, year_month, 'bad_length' FROM c
+WHERE year_month % 100 BETWEEN 1 AND 12
+  AND days_in_month <> day(last_day(make_date(year_month // 100, year_month % 100, 1)))
+UNION ALL
+SELECT station_id, year_month, 'missing' FROM g
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.station_id = g.station_id AND c.year_month = g.year_month)"""

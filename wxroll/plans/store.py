@@ -92,8 +92,7 @@ class StatsStore:
         upsert_by_month(self.spark, self.path(name), rows, key, self.schema(name))
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A Parquet table with a declared schema, or an empty frame if it does not exist."""
+def _existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
         df = spark.read.schema(schema).parquet(path)
         df.schema
@@ -101,7 +100,13 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     except AnalysisException as e:
         if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
             raise
-        return spark.createDataFrame([], schema)
+        return None
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table with a declared schema, or an empty frame if it does not exist."""
+    df = _existing(spark, path, schema)
+    return df if df is not None else spark.createDataFrame([], schema)
 
 
 def upsert_by_month(
@@ -115,9 +120,13 @@ def upsert_by_month(
     """
     cols = schema.fieldNames()
     rows = rows.select(*cols)
-    months = F.broadcast(rows.select("year_month").distinct())
-    stored = read_table(spark, path, schema).join(months, "year_month", "left_semi")
-    merged = materialize(upsert_rows(stored, rows, key).select(*cols))
+    existing = _existing(spark, path, schema)
+    if existing is None:
+        merged = rows
+    else:
+        months = F.broadcast(rows.select("year_month").distinct())
+        stored = existing.join(months, "year_month", "left_semi")
+        merged = materialize(upsert_rows(stored, rows, key).select(*cols))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

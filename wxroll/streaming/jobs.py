@@ -358,3 +358,12 @@ def streaming_station_freshness(
 
 def station_freshness_result(spark: SparkSession, work_dir: str) -> DataFrame:
     return read_table(spark, _Paths(work_dir).result, _FRESHNESS_SCHEMA)
+
+
+# Final freshness per station in DuckDB SQL over a ``readings`` view.
+STATION_FRESHNESS_SQL = r"""
+SELECT station_id,
+       max(CASE WHEN regexp_full_match("timestamp", '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                THEN try_cast("timestamp" AS TIMESTAMP) END) AS last_reading,
+       max(received_at) AS last_received, count(*) AS rows
+FROM readings GROUP BY station_id"""
