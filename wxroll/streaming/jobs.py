@@ -34,8 +34,12 @@ from wxroll.operators.rollups import KEYS, daily_stats, month_columns, monthly_s
 from wxroll.plans.daily import DAILY_COLUMNS
 from wxroll.plans.reports import hourly_irradiance
 from wxroll.plans.store import MONTH_KEY, StatsStore, read_table, upsert_by_month
+from wxroll.session import bounded_broadcast
 from wxroll.sources.readings import RAW_READINGS_SCHEMA, clean_readings
 
+# Touched keys of a micro-batch up to this many are broadcast to the landed rows.
+MAX_BROADCAST_KEYS = 5_000_000
+
 LANDED_COLUMNS = [
     "station_id",
     "ts",
@@ -101,7 +105,7 @@ def _touched_rows(spark: SparkSession, landing: str, batch: DataFrame, extra: di
     keys = batch.withColumns(extra).select(*key).distinct()
     months = F.broadcast(batch.select("year_month").distinct())
     every = _landed(spark, landing).join(months, "year_month", "left_semi").withColumns(extra)
-    return every.join(keys, key, "left_semi").drop(*extra)
+    return every.join(bounded_broadcast(keys, MAX_BROADCAST_KEYS), key, "left_semi").drop(*extra)
 
 
 def _start(
