@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wxroll.functions.timeparts import parse_wall_clock, year_month
+from wxroll.functions.timeparts import TIMESTAMP_PATTERN, parse_wall_clock
 
 MEASURES = (
     "outdoor_temp_data",
@@ -47,19 +47,27 @@ def clean_readings(raw: DataFrame) -> DataFrame:
 
     Output columns: station_id, ts, the five measures (NaN as null),
     received_at, year_month. Rows with an unparseable time are dropped here
-    and delivered by :func:`quarantine_rows`.
+    and delivered by :func:`quarantine_rows`. The pattern check runs once per
+    row; ``year_month`` is read from the digits of the checked text, so
+    filters the optimizer pushes down on it stay cheap.
     """
-    ts = parse_wall_clock(F.col("timestamp"))
-    return (
-        raw.select(
-            "station_id",
-            ts.alias("ts"),
-            *[_no_nan(m) for m in MEASURES],
-            "received_at",
-        )
-        .where(F.col("ts").isNotNull())
-        .withColumn("year_month", year_month(F.col("ts")))
+    text = F.col("timestamp")
+    checked = raw.select(
+        "station_id",
+        F.when(text.rlike(TIMESTAMP_PATTERN), text).alias("_text"),
+        *[_no_nan(m) for m in MEASURES],
+        "received_at",
     )
+    checked_text = F.col("_text")
+    return checked.select(
+        "station_id",
+        checked_text.try_cast("timestamp_ntz").alias("ts"),
+        *MEASURES,
+        "received_at",
+        (
+            F.substring(checked_text, 1, 4).cast("int") * 100 + F.substring(checked_text, 6, 2).cast("int")
+        ).alias("year_month"),
+    ).where(F.col("ts").isNotNull())
 
 
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
