@@ -56,6 +56,9 @@ def _det3(a, b, c, d, e, f, g, h, i) -> Column:
 def seasonal_temp_model(r: DataFrame, min_days: int = 30) -> DataFrame:
     """Per-station least-squares fit of daily means to a yearly harmonic, with residuals.
 
+    Stations whose dates do not determine the curve (a singular system) get
+    no rows.
+
     The model is t = a + b cos(2 pi d / 365.25) + c sin(2 pi d / 365.25) with d
     the day of year. The normal equations need only nine sums per station, so
     the fit is one aggregation and a 3x3 solve (Cramer's rule) in column
@@ -81,6 +84,7 @@ def seasonal_temp_model(r: DataFrame, min_days: int = 30) -> DataFrame:
         F.col(x) for x in ("n", "sc", "ss", "scc", "sss", "scs", "sy", "scy", "ssy")
     )
     det = _det3(n, sc, ss, sc, scc, scs, ss, scs, sss)
+    sums = sums.where(det != 0)
     coef = sums.select(
         "station_id",
         (_det3(sy, sc, ss, scy, scc, scs, ssy, scs, sss) / det).alias("a"),
