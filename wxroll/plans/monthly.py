@@ -235,8 +235,10 @@ def monthly_rebuild(r: DataFrame, store: StatsStore, th: Thresholds = DEFAULT_TH
     monthly = materialize(monthly_stats(r, KEYS, th).select(*month_columns(KEYS)))
     parts = split_monthly(monthly, KEYS)
     for name in ("temp_stats_monthly", "rain_stats_monthly", "sun_stats_monthly"):
-        store.replace(name, parts[name])
-    store.replace("calendar", parts["calendar"].withColumn("stored_at", F.current_timestamp()))
+        store.replace(name, parts[name], reads_self=False)
+    store.replace(
+        "calendar", parts["calendar"].withColumn("stored_at", F.current_timestamp()), reads_self=False
+    )
     return monthly
 
 

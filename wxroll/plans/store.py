@@ -79,9 +79,15 @@ class StatsStore:
             w = w.option("partitionOverwriteMode", "dynamic")
         w.partitionBy("year_month").parquet(self.path(name))
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Replaces the whole table with ``rows``."""
-        self._write(name, materialize(rows.select(*self.schema(name).fieldNames())), "overwrite", False)
+    def replace(self, name: str, rows: DataFrame, reads_self: bool = True) -> None:
+        """Replaces the whole table with ``rows``.
+
+        When ``rows`` may be computed from this same table (``reads_self``),
+        they are first materialized in the shared checkpoint folder, since the
+        overwrite removes the files they are read from.
+        """
+        rows = rows.select(*self.schema(name).fieldNames())
+        self._write(name, materialize(rows) if reads_self else rows, "overwrite", False)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Appends ``rows``; callers pass materialized rows."""
@@ -148,12 +154,15 @@ def create_store(
     """
     store = StatsStore(spark, root)
     if calendar is not None:
-        store.replace("calendar", calendar.select(*STORED_MONTHS_SCHEMA.fieldNames()).distinct())
+        store.replace(
+            "calendar", calendar.select(*STORED_MONTHS_SCHEMA.fieldNames()).distinct(), reads_self=False
+        )
     if daily is not None:
         store.replace(
             "daily_stats",
             daily.select(*STORED_DAILY_SCHEMA.fieldNames())
             .distinct()
             .withColumn("year_month", (F.col("year") * 100 + F.col("month")).cast("int")),
+            reads_self=False,
         )
     return store
