@@ -3,7 +3,7 @@
 The rows pin the class thresholds, the exclusive heat classes, both sunshine
 rules, half-even rounding ties, an all-null day, a gap in the days, a
 reading exactly on the checkpoint instant, and the two quirks of the
-original monthly job (strict cutoff and last-month day limit).
+legacy monthly rules (strict cutoff and last-month day limit).
 """
 
 import datetime as dt
@@ -71,7 +71,7 @@ COLS = [
     "summer_days", "vegetation_days", "frost_days", "ice_days", "max_rain_m", "rainy_days", "sunshine_hours_m",
 ]
 JAN_DEFAULT = (10.0, -9.0, -0.5, -0.3, 0, 0, 0, 0, 1, 1, 1, 6.5, 2, 1)
-JAN_REFERENCE = (10.0, -2.0, 0.0, 1.4, 0, 0, 0, 0, 1, 1, 1, 6.5, 1, 0)
+JAN_LEGACY = (10.0, -2.0, 0.0, 1.4, 0, 0, 0, 0, 1, 1, 1, 6.5, 1, 0)
 FEB = (35.0, 20.0, 27.5, 27.5, 1, 1, 3, 1, 3, 0, 0, 0.5, 1, 2)
 
 
@@ -94,10 +94,10 @@ def test_monthly_refresh_default(spark, readings):
     assert cal == {202101: 31, 202102: 28}
 
 
-def test_monthly_refresh_reference_options(spark, readings):
-    store = _store(spark, "golden-reference")
+def test_monthly_refresh_legacy_rules(spark, readings):
+    store = _store(spark, "golden-legacy")
     got = _by_month(monthly.monthly_refresh(readings, store, inclusive=False, last_month_day_limit=True))
-    assert got == {202101: JAN_REFERENCE, 202102: FEB}
+    assert got == {202101: JAN_LEGACY, 202102: FEB}
 
 
 def test_refresh_twice_changes_nothing(spark, readings):

@@ -205,7 +205,7 @@ def monthly_stats(
 
     ``day_limit``, when given, has the series keys and a ``day_limit``
     column; rainy days and sunshine hours of that series then count only days
-    of the month up to that day number (the original job reused the last
+    of the month up to that day number (legacy stores reused the last
     processed month's length for those two loops).
     """
     month = [*keys, "year_month"]

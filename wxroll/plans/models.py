@@ -233,7 +233,7 @@ def run_temperature_gap_fill(spark, folder):
     return temperature_gap_fill(_readings(spark, folder), _stations(spark, folder))
 
 
-# ------------------------------------------------------------ reference SQL
+# ---------------------------------------------------------------- check SQL
 
 # All station pairs are compared here; this is only a check on small tables.
 NEIGHBOR_CONSISTENCY_SQL = (

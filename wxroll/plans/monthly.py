@@ -204,7 +204,7 @@ def monthly_refresh(
     ``inclusive=False`` keeps only readings strictly after the checkpoint
     instant, and ``last_month_day_limit=True`` counts rainy days and sunshine
     hours only up to the length of each station's last refreshed month: the
-    two quirks of the original job, for reproducing its tables.
+    two rules of legacy stores, for reproducing their tables.
     """
     ckpt = checkpoints(store.read("calendar"), KEYS)
     selected = since_checkpoint(r, ckpt, KEYS, inclusive)
@@ -312,7 +312,7 @@ def run_monthly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_refresh(_readings(spark, folder), store)
 
 
-def run_monthly_refresh_reference_mode(spark: SparkSession, folder: str) -> DataFrame:
+def run_monthly_refresh_legacy_rules(spark: SparkSession, folder: str) -> DataFrame:
     store = _store_with_calendar(spark, folder, "monthly-refresh-strict")
     return monthly_refresh(_readings(spark, folder), store, inclusive=False, last_month_day_limit=True)
 
@@ -331,7 +331,7 @@ def run_monthly_backfill_since(spark: SparkSession, folder: str, since: int | No
     return monthly_backfill(_readings(spark, folder), store, since)
 
 
-# ------------------------------------------------------------ reference SQL
+# ---------------------------------------------------------------- check SQL
 
 # Monthly statistics of all history in DuckDB SQL over a ``readings`` view.
 MONTHLY_STATS_SQL = (

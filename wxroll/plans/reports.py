@@ -449,7 +449,7 @@ def run_month_grid(spark, folder):
     return month_grid(_readings(spark, folder))
 
 
-# ------------------------------------------------------------ reference SQL
+# ---------------------------------------------------------------- check SQL
 
 _WITH = "WITH " + COUNTED_READINGS_SQL
 

@@ -90,7 +90,7 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
 
 
 # Counted readings in DuckDB SQL, over a view named ``readings``; the
-# reference SQL of the queries builds on it.
+# DuckDB check SQL of the queries builds on it.
 COUNTED_READINGS_SQL = r"""
 counted AS (
     SELECT station_id,
