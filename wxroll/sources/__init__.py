@@ -7,6 +7,7 @@ from wxroll.sources.readings import (
     quarantine_rows,
     read_raw_readings,
     read_readings,
+    read_typed_readings,
 )
 from wxroll.sources.tables import (
     STATIONS_SCHEMA,
@@ -28,6 +29,7 @@ __all__ = [
     "quarantine_rows",
     "read_raw_readings",
     "read_readings",
+    "read_typed_readings",
     "read_stations",
     "read_stored_daily",
     "read_stored_months",

@@ -75,6 +75,26 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
     return clean_readings(read_raw_readings(spark, path))
 
 
+TYPED_READINGS_SCHEMA = T.StructType(
+    [
+        T.StructField("station_id", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        *[T.StructField(m, T.DoubleType()) for m in MEASURES],
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("year_month", T.IntegerType()),
+    ]
+)
+
+
+def read_typed_readings(spark: SparkSession, path: str) -> DataFrame:
+    """Counted readings from a typed table written by the ingest job.
+
+    The table is partitioned by ``year_month``, so month filters of the jobs
+    prune whole partitions and time ranges reach the Parquet row groups.
+    """
+    return spark.read.schema(TYPED_READINGS_SCHEMA).parquet(path).select(*TYPED_READINGS_SCHEMA.fieldNames())
+
+
 def quarantine_rows(raw: DataFrame) -> DataFrame:
     """Raw rows whose timestamp is not a valid wall-clock time, unchanged.
 
