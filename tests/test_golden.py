@@ -132,3 +132,22 @@ def test_daily_load_inserts_once_and_never_changes_stored_rows(spark, readings):
     changed = readings.withColumn("outdoor_temp_data", F.col("outdoor_temp_data") + 1)
     assert daily.daily_load(changed, store, dt.date(2021, 2, 10)).count() == 0
     assert store.read("daily_stats").count() == 4
+
+
+def test_malformed_times_fail_or_drop(spark, tmp_path):
+    from wxroll.sources.readings import MalformedTimestampError, read_readings
+
+    # Made-up rows for the test: one valid time, one with a zone offset, one impossible date.
+    raw = spark.createDataFrame(
+        [
+            (1, "2021-01-01 10:00:00", 1.0, 0.0, 0.0, 0.0, None, RECEIVED),
+            (1, "2021-01-01T11:00:00+01:00", 2.0, 0.0, 0.0, 0.0, None, RECEIVED),
+            (1, "2021-02-31 10:00:00", 3.0, 0.0, 0.0, 0.0, None, RECEIVED),
+        ],
+        RAW_READINGS_SCHEMA,
+    )
+    path = str(tmp_path / "readings")
+    raw.write.parquet(path)
+    assert read_readings(spark, path).count() == 1
+    with pytest.raises(MalformedTimestampError):
+        read_readings(spark, path, on_error="fail")

@@ -70,9 +70,25 @@ def clean_readings(raw: DataFrame) -> DataFrame:
     ).where(F.col("ts").isNotNull())
 
 
-def read_readings(spark: SparkSession, path: str) -> DataFrame:
-    """Counted readings of a raw readings table (see :func:`clean_readings`)."""
-    return clean_readings(read_raw_readings(spark, path))
+class MalformedTimestampError(ValueError):
+    """Raised by ``on_error="fail"`` when some timestamp texts cannot be parsed."""
+
+
+def read_readings(spark: SparkSession, path: str, on_error: str = "drop") -> DataFrame:
+    """Counted readings of a raw readings table (see :func:`clean_readings`).
+
+    ``on_error="drop"`` skips rows whose time cannot be parsed (they are
+    what :func:`quarantine_rows` returns); ``on_error="fail"`` first checks
+    the table and raises :class:`MalformedTimestampError` if there are any.
+    """
+    raw = read_raw_readings(spark, path)
+    if on_error == "fail":
+        bad = quarantine_rows(raw).limit(1).count()
+        if bad:
+            raise MalformedTimestampError(f"{path} holds readings whose timestamp cannot be parsed")
+    elif on_error != "drop":
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    return clean_readings(raw)
 
 
 TYPED_READINGS_SCHEMA = T.StructType(
