@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wxroll.operators.neighbors import neighbor_pairs
 from wxroll.operators.rollups import daily_measures, hourly_partials, monthly_stats
+from wxroll.session import materialize
 from wxroll.sources.readings import COUNTED_READINGS_SQL, read_readings
 from wxroll.sources.tables import read_stations, table_path
 
@@ -116,20 +117,32 @@ def station_climate_clusters(r: DataFrame, k: int = 4, seed: int = 7) -> DataFra
     normals = m.groupBy("station_id", "month").agg(
         F.avg("mean_temp").alias("t"), F.avg("max_rain_m").alias("p")
     )
-    wide = normals.groupBy("station_id").pivot("month", list(range(1, 13))).agg(
-        F.first("t").alias("t"), F.first("p").alias("p")
+    month = F.col("month")
+    per_month = [
+        F.first(F.when(month == mo, F.col(v)), ignorenulls=True).alias(f"{v}{mo}_raw")
+        for mo in range(1, 13)
+        for v in ("t", "p")
+    ]
+    feats = normals.groupBy("station_id").agg(
+        *per_month,
+        F.avg("t").alias("t_all"),
+        F.avg("p").alias("p_all"),
+        F.count(F.lit(1)).alias("months_known"),
     )
-    overall = normals.groupBy("station_id").agg(
-        F.avg("t").alias("t_all"), F.avg("p").alias("p_all"), F.count(F.lit(1)).alias("months_known")
+    cols = [f"{v}{mo}" for mo in range(1, 13) for v in ("t", "p")]
+    feats = feats.select(
+        "station_id",
+        "months_known",
+        "t_all",
+        "p_all",
+        *[
+            F.coalesce(F.col(f"{c}_raw"), F.col(f"{c[0]}_all"), F.lit(0.0)).alias(c)
+            for c in cols
+        ],
     )
-    feats = wide.join(overall, "station_id")
-    cols = []
-    for mo in range(1, 13):
-        for v, fill in (("t", "t_all"), ("p", "p_all")):
-            name = f"{v}{mo}"
-            feats = feats.withColumn(name, F.coalesce(F.col(f"{mo}_{v}"), F.col(fill), F.lit(0.0)))
-            cols.append(name)
-    vec = VectorAssembler(inputCols=cols, outputCol="raw").transform(feats)
+    # One row per station: computed once, so the scaler and every k-means pass
+    # read it instead of recomputing the monthly statistics.
+    vec = materialize(VectorAssembler(inputCols=cols, outputCol="raw").transform(feats))
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vec).transform(vec)
     n_stations = scaled.count()
     model = KMeans(k=max(1, min(k, n_stations)), seed=seed, featuresCol="features").fit(scaled)
