@@ -168,6 +168,23 @@ def stored_calendar_check(calendar: DataFrame) -> DataFrame:
     return bad_parts.unionByName(bad_length).unionByName(missing)
 
 
+def monthly_stats_text_export(r: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Monthly statistics keyed by text: year as 4 digits, month as 2, year_month as 6.
+
+    Legacy monthly tables were keyed by text year, month and year-month; this
+    export feeds consumers of that layout from the same statistics.
+    """
+    m = monthly_rows(r, th)
+    ym = F.col("year_month")
+    return m.select(
+        "station_id",
+        F.lpad(F.col("year").cast("string"), 4, "0").alias("year"),
+        F.lpad(F.col("month").cast("string"), 2, "0").alias("month"),
+        F.lpad(ym.cast("string"), 6, "0").alias("year_month"),
+        *[c for c in month_columns(KEYS) if c not in ("station_id", "year", "month", "year_month")],
+    )
+
+
 # ------------------------------------------------------------------------ jobs
 
 
@@ -270,6 +287,10 @@ def run_report_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return report_calendar(_readings(spark, folder))
 
 
+def run_monthly_stats_text_export(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly_stats_text_export(_readings(spark, folder))
+
+
 def run_station_checkpoints(spark: SparkSession, folder: str) -> DataFrame:
     return station_checkpoints(
         read_stored_months(spark, table_path(folder, "stored_months")),
@@ -504,3 +525,13 @@ WHERE year_month % 100 BETWEEN 1 AND 12
 UNION ALL
 SELECT station_id, year_month, 'missing' FROM g
 WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.station_id = g.station_id AND c.year_month = g.year_month)"""
+
+MONTHLY_STATS_TEXT_EXPORT_SQL = (
+    MONTHLY_STATS_SQL
+    + """
+SELECT station_id, lpad(CAST(year AS VARCHAR), 4, '0') AS year, lpad(CAST(month AS VARCHAR), 2, '0') AS month,
+       lpad(CAST(year_month AS VARCHAR), 6, '0') AS year_month, days_in_month,
+       max_temp_m, min_temp_m, med_temp_m, avg_temp_m, desert_days, hot_days, tropical_nights, summer_days,
+       vegetation_days, frost_days, ice_days, max_rain_m, rainy_days, sunshine_hours_m
+FROM monthly"""
+)
