@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    On a cluster the setting is required. In local mode, where the driver and
+    executors share one machine, a missing setting is filled with a new
+    temporary folder.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+        folder = tempfile.mkdtemp(prefix="wxroll-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -27,6 +38,7 @@ def materialize(df: DataFrame) -> DataFrame:
     before rows are appended that would otherwise be recomputed after the
     append. A reliable checkpoint survives the loss of executors.
     """
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
