@@ -18,8 +18,6 @@ shared checkpoint folder and return the rows they wrote.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from wxroll.functions.timeparts import month_start
+from wxroll.functions.timeparts import month_start, parse_wall_clock
 from wxroll.operators.rollups import KEYS, daily_stats, month_columns, monthly_stats, split_monthly
 from wxroll.plans.daily import DAILY_COLUMNS
 from wxroll.plans.reports import hourly_irradiance
@@ -342,8 +342,6 @@ def streaming_station_freshness(
     the checkpoint on restart); every batch writes the complete, station-sized
     result.
     """
-    from wxroll.functions.timeparts import parse_wall_clock
-
     paths = _Paths(work_dir)
     stream = readings_stream(spark, source, max_files_per_trigger)
     agg = stream.groupBy("station_id").agg(
