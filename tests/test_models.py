@@ -62,3 +62,31 @@ def test_gap_fill_is_complete_and_keeps_observations(spark):
         assert n == ym.days_in_month * 24
     assert (df["source"] == "observed").any() and (df["source"] != "observed").any()
     assert df.loc[df["source"] != "none", "temp"].notna().all()
+
+
+def test_gap_fill_interpolates_short_gaps(spark):
+    import datetime as dt
+
+    from wxroll.sources.readings import RAW_READINGS_SCHEMA, clean_readings
+
+    received = dt.datetime(2021, 2, 1, tzinfo=dt.timezone.utc)
+    # Made-up readings for the test: 10 degrees at 00:00, 13 degrees at 03:00, then nothing.
+    raw = spark.createDataFrame(
+        [
+            (1, "2021-01-01 00:00:00", 10.0, None, None, None, None, received),
+            (1, "2021-01-01 03:00:00", 13.0, None, None, None, None, received),
+        ],
+        RAW_READINGS_SCHEMA,
+    )
+    stations = spark.createDataFrame([(1, 47.0, 8.0)], "station_id long, latitude double, longitude double")
+    rows = {
+        (r.date.day, r.hour): (r.temp, r.source)
+        for r in models.temperature_gap_fill(clean_readings(raw), stations).collect()
+    }
+    assert len(rows) == 31 * 24
+    assert rows[(1, 0)] == (10.0, "observed")
+    assert rows[(1, 1)][1] == "interpolated" and rows[(1, 1)][0] == pytest.approx(11.0)
+    assert rows[(1, 2)][0] == pytest.approx(12.0)
+    assert rows[(1, 3)] == (13.0, "observed")
+    assert rows[(2, 0)] == (10.0, "climatology")
+    assert rows[(1, 5)] == (None, "none")

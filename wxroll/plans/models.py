@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wxroll.operators.neighbors import neighbor_pairs
@@ -155,16 +155,21 @@ def station_climate_clusters(r: DataFrame, k: int = 4, seed: int = 7) -> DataFra
     )
 
 
-def temperature_gap_fill(r: DataFrame, stations: DataFrame, radius_km: float = 50.0) -> DataFrame:
+def temperature_gap_fill(
+    r: DataFrame, stations: DataFrame, radius_km: float = 50.0, max_interpolated_hours: int = 3
+) -> DataFrame:
     """A complete hourly temperature series for every station-month with readings.
 
-    Observed hours keep their mean temperature. A missing hour is estimated
-    as the station's own climatology for that month number and hour (its
-    mean over all years) plus the mean anomaly of neighbours within
+    Observed hours keep their mean temperature. A run of at most
+    ``max_interpolated_hours`` missing hours between two observed hours of
+    the same month is interpolated linearly. Other missing hours are
+    estimated as the station's own climatology for that month number and hour
+    (its mean over all years) plus the mean anomaly of neighbours within
     ``radius_km`` that observed that hour; without neighbours the
     climatology alone is used, and without climatology the neighbours' mean
-    temperature. ``source`` says which: observed, neighbors, climatology,
-    neighbors_only, or none.
+    temperature. ``source`` says which: observed, interpolated, neighbors,
+    climatology, neighbors_only, or none. Windows span one station-month of
+    hours (at most 744 rows).
     """
     h = hourly_partials(r, KEYS).select(
         "station_id", "year_month", "date", "hour", (F.col("temp_sum") / F.col("temp_n")).alias("temp")
@@ -177,18 +182,20 @@ def temperature_gap_fill(r: DataFrame, stations: DataFrame, radius_km: float = 5
     months = h.select("station_id", "year_month").distinct()
     ym = F.col("year_month")
     first = F.make_date((ym / 100).cast("int"), (ym % 100).cast("int"), F.lit(1)).cast("timestamp_ntz")
+    last = F.add_months(first, 1).cast("timestamp_ntz") - F.expr("INTERVAL 1 HOUR")
     grid = months.select(
-        "station_id",
-        F.explode(
-            F.sequence(first, F.add_months(first, 1).cast("timestamp_ntz") - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))
-        ).alias("t"),
-    ).select("station_id", F.to_date("t").alias("date"), F.hour("t").alias("hour"))
+        "station_id", "year_month", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("t")
+    ).select("station_id", "year_month", F.to_date("t").alias("date"), F.hour("t").alias("hour"), "t")
     obs = h.where(F.col("temp").isNotNull()).select("station_id", "date", "hour", "temp")
     anomalies = (
         obs.withColumn("month", F.month("date"))
         .join(clim, ["station_id", "month", "hour"])
         .select(
-            F.col("station_id").alias("neighbor_id"), "date", "hour", (F.col("temp") - F.col("clim")).alias("anom"), F.col("temp").alias("ntemp")
+            F.col("station_id").alias("neighbor_id"),
+            "date",
+            "hour",
+            (F.col("temp") - F.col("clim")).alias("anom"),
+            F.col("temp").alias("ntemp"),
         )
     )
     pairs = neighbor_pairs(stations, radius_km).select("station_id", "neighbor_id")
@@ -197,20 +204,37 @@ def temperature_gap_fill(r: DataFrame, stations: DataFrame, radius_km: float = 5
         .groupBy("station_id", "date", "hour")
         .agg(F.avg("anom").alias("nb_anom"), F.avg("ntemp").alias("nb_temp"))
     )
+    g = grid.join(obs, ["station_id", "date", "hour"], "left").withColumn(
+        "x", F.unix_micros(F.col("t").cast("timestamp")) / F.lit(3.6e9)
+    )
+    before = Window.partitionBy("station_id", "year_month").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy("station_id", "year_month").orderBy("x").rowsBetween(1, Window.unboundedFollowing)
+    seen = F.when(F.col("temp").isNotNull(), F.struct(F.col("x").alias("x"), F.col("temp").alias("v")))
+    g = g.withColumns(
+        {"prev": F.last(seen, ignorenulls=True).over(before), "next": F.first(seen, ignorenulls=True).over(after)}
+    )
+    gap = F.col("next.x") - F.col("prev.x") - 1
+    interpolated = F.when(
+        F.col("prev").isNotNull() & F.col("next").isNotNull() & (gap <= max_interpolated_hours),
+        F.col("prev.v")
+        + (F.col("next.v") - F.col("prev.v")) * (F.col("x") - F.col("prev.x")) / (F.col("next.x") - F.col("prev.x")),
+    )
     g = (
-        grid.join(obs, ["station_id", "date", "hour"], "left")
+        g.withColumn("interp", interpolated)
         .withColumn("month", F.month("date"))
         .join(clim, ["station_id", "month", "hour"], "left")
         .join(nb, ["station_id", "date", "hour"], "left")
     )
     est = (
         F.when(F.col("temp").isNotNull(), F.col("temp"))
+        .when(F.col("interp").isNotNull(), F.col("interp"))
         .when(F.col("clim").isNotNull() & F.col("nb_anom").isNotNull(), F.col("clim") + F.col("nb_anom"))
         .when(F.col("clim").isNotNull(), F.col("clim"))
         .otherwise(F.col("nb_temp"))
     )
     source = (
         F.when(F.col("temp").isNotNull(), F.lit("observed"))
+        .when(F.col("interp").isNotNull(), F.lit("interpolated"))
         .when(F.col("clim").isNotNull() & F.col("nb_anom").isNotNull(), F.lit("neighbors"))
         .when(F.col("clim").isNotNull(), F.lit("climatology"))
         .when(F.col("nb_temp").isNotNull(), F.lit("neighbors_only"))
