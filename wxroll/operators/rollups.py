@@ -32,6 +32,11 @@ RAIN_MONTHLY = "rain_monthly_data"
 SOLAR = "solar_radiation_data"
 HUMIDITY = "outdoor_humidity_data"
 
+# Temperature sums for rounded means are exact decimals: a mean that lies
+# exactly on a rounding tie then rounds half to even the same way in any
+# summation order.
+EXACT = "decimal(38,10)"
+
 CLASS_COUNTS = (
     "desert_days",
     "hot_days",
@@ -57,6 +62,7 @@ def hourly_partials(r: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.sum(t).alias("temp_sum"),
+            F.sum(t.cast(EXACT)).alias("temp_exact_sum"),
             F.count(t).alias("temp_n"),
             F.max(t).alias("temp_max"),
             F.min(t).alias("temp_min"),
@@ -104,9 +110,9 @@ def daily_measures(
     """Unrounded daily measures per series and date.
 
     Columns: keys, year_month, date, rows, temp_max, temp_min, temp_mean,
-    temp_med, rain_qty (largest daily counter), rain_month_max (largest
-    monthly counter), solar_sum (0 when none), sunny_hours_sum (sum rule),
-    sunny_hours_mean (mean rule).
+    temp_med, temp_sum, temp_exact_sum (decimal), temp_n, rain_qty (largest
+    daily counter), rain_month_max (largest monthly counter), solar_sum (0
+    when none), sunny_hours_sum (sum rule), sunny_hours_mean (mean rule).
     """
     day = [*keys, "year_month", "date"]
     hours = hourly_partials(r, keys)
@@ -115,6 +121,9 @@ def daily_measures(
         F.max("temp_max").alias("temp_max"),
         F.min("temp_min").alias("temp_min"),
         (F.sum("temp_sum") / F.sum("temp_n")).alias("temp_mean"),
+        F.sum("temp_sum").alias("temp_sum"),
+        F.sum("temp_exact_sum").alias("temp_exact_sum"),
+        F.sum("temp_n").alias("temp_n"),
         F.max("rain_daily_max").alias("rain_qty"),
         F.max("rain_monthly_max").alias("rain_month_max"),
         F.coalesce(F.sum("solar_sum"), F.lit(0.0)).alias("solar_sum"),
@@ -143,7 +152,7 @@ def daily_stats(
         F.dayofmonth("date").alias("day"),
         F.col("temp_min"),
         F.col("temp_max"),
-        round_half_even(F.col("temp_mean"), 1).alias("temp_avg"),
+        exact_mean_tenths("temp_exact_sum", "temp_n").alias("temp_avg"),
         round_half_even(F.col("temp_med"), 1).alias("temp_med"),
         F.col("rain_qty"),
         round_half_even(F.col("solar_sum") * F.lit(th.irradiance_factor), 0).alias(
@@ -154,6 +163,12 @@ def daily_stats(
     )
 
 
+def exact_mean_tenths(exact_sum: str, count: str) -> Column:
+    """Mean from an exact decimal sum, rounded half to even to 1 decimal, as double."""
+    mean = F.col(exact_sum) / F.col(count)
+    return F.when(F.col(count) > 0, F.bround(mean, 1).cast("double") + F.lit(0.0))
+
+
 def class_flags(th: Thresholds = DEFAULT_THRESHOLDS, tmax="temp_max", tmin="temp_min", tmed="temp_med"):
     """The seven day-class conditions on unrounded daily max, min and median.
 
@@ -231,17 +246,17 @@ def monthly_stats(
         .cast("long")
         .alias("sunshine_hours_m"),
         F.sum("rows").alias("readings"),
+        (F.sum("temp_sum") / F.sum("temp_n")).alias("mean_temp"),
+        F.sum("temp_exact_sum").alias("temp_exact_sum"),
+        F.sum("temp_n").alias("temp_n"),
     )
-    hist = temperature_histogram(r, keys).groupBy(*month).agg(
-        exact_median().alias("med_temp_m"),
-        (F.sum(F.col("temp") * F.col("n")) / F.sum("n")).alias("mean_temp"),
-    )
+    hist = temperature_histogram(r, keys).groupBy(*month).agg(exact_median().alias("med_temp_m"))
     out = from_days.join(hist, month, "left").withColumns(
         {
             "year": (F.col("year_month") / 100).cast("int"),
             "month": (F.col("year_month") % 100).cast("int"),
             "days_in_month": days_in_month(F.col("year_month")),
-            "avg_temp_m": round_half_even(F.col("mean_temp"), 1),
+            "avg_temp_m": exact_mean_tenths("temp_exact_sum", "temp_n"),
         }
     )
     return out.select(*month_columns(keys), "mean_temp", "readings")

@@ -32,7 +32,7 @@ from wxroll.operators.calendar import (
 from wxroll.operators.rollups import month_columns, monthly_stats, split_monthly
 from wxroll.plans.store import MONTH_KEY, StatsStore, create_store
 from wxroll.session import materialize, new_work_dir
-from wxroll.sources.readings import COUNTED_READINGS_SQL, read_readings
+from wxroll.sources.readings import COUNTED_READINGS_SQL, exact_mean_tenths_sql, read_readings
 from wxroll.sources.tables import read_stations, read_stored_months, table_path
 
 KEYS = ("station_id",)
@@ -372,6 +372,7 @@ m AS (
     SELECT station_id, year_month,
            max(outdoor_temp_data) AS max_temp_m, min(outdoor_temp_data) AS min_temp_m,
            median(outdoor_temp_data) AS med_temp_m, avg(outdoor_temp_data) AS mean_temp,
+           sum(CAST(round(outdoor_temp_data * 10000000000) AS HUGEINT)) AS tsum, count(outdoor_temp_data) AS tn,
            max(rain_monthly_data) AS max_rain_m
     FROM r GROUP BY station_id, year_month
 ),
@@ -398,7 +399,9 @@ monthly AS (
            m.year_month,
            CAST(day(last_day(make_date(m.year_month // 100, m.year_month % 100, 1))) AS INTEGER) AS days_in_month,
            max_temp_m, min_temp_m, med_temp_m,
-           round_even(mean_temp * 10, 0) / 10 + 0.0 AS avg_temp_m,
+           """
+    + exact_mean_tenths_sql("tsum", "tn")
+    + r""" AS avg_temp_m,
            desert_days, hot_days, tropical_nights, summer_days, vegetation_days, frost_days, ice_days,
            max_rain_m, rainy_days, sunshine_hours_m
     FROM m JOIN d USING (station_id, year_month) JOIN s USING (station_id, year_month)

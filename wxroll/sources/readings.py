@@ -125,6 +125,24 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def exact_mean_tenths_sql(scaled_sum: str, count: str) -> str:
+    """DuckDB SQL: a mean rounded half to even to 1 decimal, computed exactly.
+
+    ``scaled_sum`` is the sum of the values times 10^10 as HUGEINT and
+    ``count`` the number of values; the rounding uses integer floor
+    division, so a mean that lies exactly on a tie rounds to even.
+    """
+    q = f"(CAST({count} AS HUGEINT) * 1000000000)"
+    s = f"({scaled_sum})"
+    floor = f"(CASE WHEN {s} >= 0 THEN {s} // {q} ELSE -((-{s} + {q} - 1) // {q}) END)"
+    rem = f"({s} - {floor} * {q})"
+    tenths = (
+        f"({floor} + CASE WHEN 2 * {rem} > {q} THEN 1 WHEN 2 * {rem} < {q} THEN 0 "
+        f"ELSE abs({floor} % 2) END)"
+    )
+    return f"(CASE WHEN {count} > 0 THEN CAST({tenths} AS DOUBLE) / 10 + 0.0 END)"
+
+
 # Counted readings in DuckDB SQL, over a view named ``readings``; the
 # DuckDB check SQL of the queries builds on it.
 COUNTED_READINGS_SQL = r"""
