@@ -32,10 +32,11 @@ RAIN_MONTHLY = "rain_monthly_data"
 SOLAR = "solar_radiation_data"
 HUMIDITY = "outdoor_humidity_data"
 
-# Temperature sums for rounded means are exact decimals: a mean that lies
-# exactly on a rounding tie then rounds half to even the same way in any
-# summation order.
-EXACT = "decimal(38,10)"
+# Rounded means use exact sums of the values in millionths (64-bit integers):
+# a mean that lies exactly on a rounding tie then rounds half to even the same
+# way in any summation order. Groups whose sum does not fit fall back to the
+# floating-point mean.
+MICRO = 1_000_000
 
 CLASS_COUNTS = (
     "desert_days",
@@ -62,7 +63,8 @@ def hourly_partials(r: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.sum(t).alias("temp_sum"),
-            F.sum(t.cast(EXACT)).alias("temp_exact_sum"),
+            F.try_sum(F.rint(t * F.lit(float(MICRO))).try_cast("long")).alias("temp_exact_sum"),
+            F.count(F.rint(t * F.lit(float(MICRO))).try_cast("long")).alias("temp_exact_n"),
             F.count(t).alias("temp_n"),
             F.max(t).alias("temp_max"),
             F.min(t).alias("temp_min"),
@@ -110,7 +112,8 @@ def daily_measures(
     """Unrounded daily measures per series and date.
 
     Columns: keys, year_month, date, rows, temp_max, temp_min, temp_mean,
-    temp_med, temp_sum, temp_exact_sum (decimal), temp_n, rain_qty (largest
+    temp_med, temp_sum, temp_exact_sum (millionths), temp_exact_n, temp_n,
+    rain_qty (largest
     daily counter), rain_month_max (largest monthly counter), solar_sum (0
     when none), sunny_hours_sum (sum rule), sunny_hours_mean (mean rule).
     """
@@ -122,7 +125,8 @@ def daily_measures(
         F.min("temp_min").alias("temp_min"),
         (F.sum("temp_sum") / F.sum("temp_n")).alias("temp_mean"),
         F.sum("temp_sum").alias("temp_sum"),
-        F.sum("temp_exact_sum").alias("temp_exact_sum"),
+        F.try_sum("temp_exact_sum").alias("temp_exact_sum"),
+        F.sum(exact_count()).alias("temp_exact_n"),
         F.sum("temp_n").alias("temp_n"),
         F.max("rain_daily_max").alias("rain_qty"),
         F.max("rain_monthly_max").alias("rain_month_max"),
@@ -152,7 +156,7 @@ def daily_stats(
         F.dayofmonth("date").alias("day"),
         F.col("temp_min"),
         F.col("temp_max"),
-        exact_mean_tenths("temp_exact_sum", "temp_n").alias("temp_avg"),
+        mean_tenths().alias("temp_avg"),
         round_half_even(F.col("temp_med"), 1).alias("temp_med"),
         F.col("rain_qty"),
         round_half_even(F.col("solar_sum") * F.lit(th.irradiance_factor), 0).alias(
@@ -163,10 +167,28 @@ def daily_stats(
     )
 
 
-def exact_mean_tenths(exact_sum: str, count: str) -> Column:
-    """Mean from an exact decimal sum, rounded half to even to 1 decimal, as double."""
-    mean = F.col(exact_sum) / F.col(count)
-    return F.when(F.col(count) > 0, F.bround(mean, 1).cast("double") + F.lit(0.0))
+def exact_count() -> Column:
+    """Values covered by a partial exact sum: none if that sum overflowed."""
+    return F.when(F.col("temp_exact_sum").isNotNull(), F.col("temp_exact_n")).otherwise(F.lit(0))
+
+
+def mean_tenths() -> Column:
+    """Mean temperature rounded half to even to 1 decimal, as double.
+
+    Uses the exact sum in millionths when it covers every value: with
+    S = sum and n = count, the mean in tenths is S / (n * 100000), rounded
+    half to even with integer floor division. Otherwise the floating-point
+    mean is rounded.
+    """
+    s, n = F.col("temp_exact_sum"), F.col("temp_n")
+    q = F.greatest(n, F.lit(1)) * F.lit(MICRO // 10)
+    rem = F.pmod(s, q)
+    floor = (s - rem).cast("decimal(38,0)") / q.cast("decimal(38,0)")
+    floor = floor.cast("long")
+    tenths = floor + F.when(rem * 2 > q, 1).when(rem * 2 < q, 0).otherwise(F.abs(floor % 2))
+    exact = F.col("temp_exact_n") == n
+    fallback = round_half_even(F.col("temp_sum") / n, 1)
+    return F.when(n > 0, F.when(exact & s.isNotNull(), tenths / F.lit(10.0) + F.lit(0.0)).otherwise(fallback))
 
 
 def class_flags(th: Thresholds = DEFAULT_THRESHOLDS, tmax="temp_max", tmin="temp_min", tmed="temp_med"):
@@ -247,8 +269,10 @@ def monthly_stats(
         .alias("sunshine_hours_m"),
         F.sum("rows").alias("readings"),
         (F.sum("temp_sum") / F.sum("temp_n")).alias("mean_temp"),
-        F.sum("temp_exact_sum").alias("temp_exact_sum"),
+        F.try_sum("temp_exact_sum").alias("temp_exact_sum"),
+        F.sum(exact_count()).alias("temp_exact_n"),
         F.sum("temp_n").alias("temp_n"),
+        F.sum("temp_sum").alias("temp_sum"),
     )
     hist = temperature_histogram(r, keys).groupBy(*month).agg(exact_median().alias("med_temp_m"))
     out = from_days.join(hist, month, "left").withColumns(
@@ -256,7 +280,7 @@ def monthly_stats(
             "year": (F.col("year_month") / 100).cast("int"),
             "month": (F.col("year_month") % 100).cast("int"),
             "days_in_month": days_in_month(F.col("year_month")),
-            "avg_temp_m": exact_mean_tenths("temp_exact_sum", "temp_n"),
+            "avg_temp_m": mean_tenths(),
         }
     )
     return out.select(*month_columns(keys), "mean_temp", "readings")

@@ -372,7 +372,7 @@ m AS (
     SELECT station_id, year_month,
            max(outdoor_temp_data) AS max_temp_m, min(outdoor_temp_data) AS min_temp_m,
            median(outdoor_temp_data) AS med_temp_m, avg(outdoor_temp_data) AS mean_temp,
-           sum(CAST(round(outdoor_temp_data * 10000000000) AS HUGEINT)) AS tsum, count(outdoor_temp_data) AS tn,
+           sum(CAST(round(outdoor_temp_data * 1000000) AS HUGEINT)) AS tsum, count(outdoor_temp_data) AS tn,
            max(rain_monthly_data) AS max_rain_m
     FROM r GROUP BY station_id, year_month
 ),

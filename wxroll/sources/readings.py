@@ -128,11 +128,11 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
 def exact_mean_tenths_sql(scaled_sum: str, count: str) -> str:
     """DuckDB SQL: a mean rounded half to even to 1 decimal, computed exactly.
 
-    ``scaled_sum`` is the sum of the values times 10^10 as HUGEINT and
+    ``scaled_sum`` is the sum of the values in millionths as HUGEINT and
     ``count`` the number of values; the rounding uses integer floor
     division, so a mean that lies exactly on a tie rounds to even.
     """
-    q = f"(CAST({count} AS HUGEINT) * 1000000000)"
+    q = f"(CAST({count} AS HUGEINT) * 100000)"
     s = f"({scaled_sum})"
     floor = f"(CASE WHEN {s} >= 0 THEN {s} // {q} ELSE -((-{s} + {q} - 1) // {q}) END)"
     rem = f"({s} - {floor} * {q})"
