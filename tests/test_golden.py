@@ -151,3 +151,24 @@ def test_malformed_times_fail_or_drop(spark, tmp_path):
     assert read_readings(spark, path).count() == 1
     with pytest.raises(MalformedTimestampError):
         read_readings(spark, path, on_error="fail")
+
+
+def test_means_on_exact_ties_round_half_to_even(spark):
+    # Made-up readings for the test: each day's mean lies exactly on a rounding tie.
+    days = {
+        "2021-03-01": [18.4, 18.5],  # 18.45 -> 18.4
+        "2021-03-02": [12.7, 12.8],  # 12.75 -> 12.8
+        "2021-03-03": [-4.1, -4.2],  # -4.15 -> -4.2
+        "2021-03-04": [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.0],  # 0.45 -> 0.4
+    }
+    rows = [
+        (7, f"{d} {h:02d}:00:00", t, None, None, None, None, RECEIVED)
+        for d, temps in days.items()
+        for h, t in enumerate(temps)
+    ]
+    r = clean_readings(spark.createDataFrame(rows, RAW_READINGS_SCHEMA))
+    got = {x.day: x.temp_avg for x in daily.daily_stats(r).collect()}
+    assert got == {1: 18.4, 2: 12.8, 3: -4.2, 4: 0.4}
+    # Month mean: (36.9 + 25.5 - 8.3 + 4.5) / 16 = 58.6 / 16 = 3.6625 -> 3.7
+    month = monthly.monthly_rows(r).collect()
+    assert [m.avg_temp_m for m in month] == [3.7]
