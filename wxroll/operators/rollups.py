@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxroll.config import DEFAULT_THRESHOLDS, Thresholds
@@ -134,8 +134,36 @@ def daily_measures(
         F.count_if(sunny_by_sum(th)).alias("sunny_hours_sum"),
         F.count_if(sunny_by_mean(th)).alias("sunny_hours_mean"),
     )
-    medians = temperature_histogram(r, keys).groupBy(*day).agg(exact_median().alias("temp_med"))
-    return from_hours.join(medians, day, "left")
+    return from_hours.join(daily_middle_values(temperature_histogram(r, keys), day), day, "left")
+
+
+def daily_middle_values(hist: DataFrame, day: Sequence[str]) -> DataFrame:
+    """Exact median of each day from its value histogram, and its two middle values.
+
+    Cumulative counts in value order give the lower and upper middle values;
+    the median is their average. The ordering window holds one day's distinct
+    values. ``temp_med_exact_sum`` is the sum of the two middle values in
+    millionths, for exact half-even rounding.
+    """
+    ordered = Window.partitionBy(*day).orderBy("temp").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = hist.withColumns(
+        {"cum": F.sum("n").over(ordered), "total": F.sum("n").over(Window.partitionBy(*day))}
+    )
+    lo_pos = F.floor((F.col("total") + 1) / 2)
+    hi_pos = F.floor(F.col("total") / 2) + 1
+    mid = ranked.groupBy(*day).agg(
+        F.min(F.when(F.col("cum") >= lo_pos, F.col("temp"))).alias("med_lo"),
+        F.min(F.when(F.col("cum") >= hi_pos, F.col("temp"))).alias("med_hi"),
+    )
+    return mid.select(
+        *day,
+        ((F.col("med_lo") + F.col("med_hi")) / 2).alias("temp_med"),
+        (_millionths("med_lo") + _millionths("med_hi")).alias("temp_med_exact_sum"),
+    )
+
+
+def _millionths(name: str) -> Column:
+    return F.rint(F.col(name) * F.lit(float(MICRO))).try_cast("long")
 
 
 def daily_stats(
@@ -157,7 +185,7 @@ def daily_stats(
         F.col("temp_min"),
         F.col("temp_max"),
         mean_tenths().alias("temp_avg"),
-        round_half_even(F.col("temp_med"), 1).alias("temp_med"),
+        median_tenths().alias("temp_med"),
         F.col("rain_qty"),
         round_half_even(F.col("solar_sum") * F.lit(th.irradiance_factor), 0).alias(
             "solar_radiation"
@@ -191,6 +219,18 @@ def mean_tenths() -> Column:
     return F.when(n > 0, F.when(exact & s.isNotNull(), tenths / F.lit(10.0) + F.lit(0.0)).otherwise(fallback))
 
 
+def median_tenths() -> Column:
+    """Daily median rounded half to even to 1 decimal, exact when the middle values fit."""
+    s = F.col("temp_med_exact_sum")
+    q = F.lit(2 * (MICRO // 10))
+    rem = F.pmod(s, q)
+    floor = ((s - rem).cast("decimal(38,0)") / q.cast("decimal(38,0)")).cast("long")
+    tenths = floor + F.when(rem * 2 > q, 1).when(rem * 2 < q, 0).otherwise(F.abs(floor % 2))
+    return F.when(s.isNotNull(), tenths / F.lit(10.0) + F.lit(0.0)).otherwise(
+        round_half_even(F.col("temp_med"), 1)
+    )
+
+
 def class_flags(th: Thresholds = DEFAULT_THRESHOLDS, tmax="temp_max", tmin="temp_min", tmed="temp_med"):
     """The seven day-class conditions on unrounded daily max, min and median.
 
