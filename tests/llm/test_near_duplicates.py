@@ -37,7 +37,7 @@ def brute_force(docs):
 
 def check(spark, docs):
     table = spark.createDataFrame(docs, "doc_id long, text string")
-    found = near_duplicates.near_duplicate_groups(table).collect()
+    found = near_duplicates.near_duplicate_groups(table).select("doc_id", "n_shingles", "component_id").collect()
     assert sorted(str(tuple(r)) for r in found) == brute_force(docs)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from wxroll.llm.components import connected_components
-from wxroll.llm.storage import read_table, ship_package
+from wxroll.llm.storage import read_table, row_key, ship_package
 from wxroll.session import materialize
 
 WORDS = 5
@@ -99,7 +99,7 @@ def signed(value: np.ndarray) -> np.ndarray:
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """Per document ``doc_id``, ``n_shingles``, ``node`` (a hash of its set) and the set's ``bands`` with signatures."""
+    """Per document ``doc_id``, its ``key``, ``n_shingles``, ``node`` (a hash of its set) and the set's ``bands`` with signatures."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -108,10 +108,10 @@ def describe(docs: DataFrame) -> DataFrame:
                 sets = [shingles(text) for text in part["text"]]
                 node = signed(np.array([xxh3_64_intdigest(x.tobytes()) for x in sets], np.uint64))
                 found = [[{"band": b, "looked_up": n, "signatures": signed(s)} for b, n, s in signatures(x)] if len(x) else [] for x in sets]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": [len(x) for x in sets], "node": node, "bands": found})
+                yield pd.DataFrame({"doc_id": part["doc_id"], "key": part["key"], "n_shingles": [len(x) for x in sets], "node": node, "bands": found})
 
-    ids = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
-    schema = "doc_id string, n_shingles long, node long, bands array<struct<band: int, looked_up: int, signatures: array<long>>>"
+    ids = docs.select(F.col("doc_id").cast("string").alias("doc_id"), row_key().alias("key"), "text")
+    schema = "doc_id string, key string, n_shingles long, node long, bands array<struct<band: int, looked_up: int, signatures: array<long>>>"
     return ids.mapInPandas(rows, schema).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
@@ -143,7 +143,10 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """Per document ``doc_id``, ``n_shingles`` and ``component_id``: the smallest ``doc_id`` reachable by links.
+    """Per document ``doc_id``, ``key``, ``n_shingles`` and ``component_id``: the smallest ``doc_id`` reachable by links.
+
+    ``key`` tells rows with missing or repeated ids apart. ``kept`` is true for
+    one document of each group, which has the smallest id.
 
     Documents with equal sets are one node of the graph. Every signature first
     ties its nodes to one of them, which finds groups of copies with few
@@ -181,12 +184,21 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         found = materialize(connected_components(links.unionAll(more)))
 
     grouped = described.drop("bands").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = grouped.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n")).where("n > 1")
-    least = least.select(F.col("component").alias("of"), "component_id")
+    groups = grouped.where("n_shingles > 0").groupBy("component")
+    first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("id"), "key"))
+    least = groups.agg(first.alias("first"), F.count("*").alias("n")).where("n > 1").select(F.col("component").alias("of"), "first")
     joined = grouped.join(least, (F.col("component") == F.col("of")) & (F.col("n_shingles") > 0), "left")
-    return joined.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    kept = F.coalesce(F.col("key") == F.col("first.key"), F.lit(True))
+    return joined.select("doc_id", "key", "n_shingles", F.coalesce("first.id", "doc_id").alias("component_id"), kept.alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each group of near-duplicates, with all its columns; repeated rows count once."""
+    kept = near_duplicate_groups(docs).where("kept").select(F.col("key").alias("_key")).distinct()
+    return docs.withColumn("_key", row_key()).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document of ``folder``."""
-    return near_duplicate_groups(read_table(spark, folder, "documents").select("doc_id", "text"))
+    groups = near_duplicate_groups(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return groups.select("doc_id", "n_shingles", "component_id")

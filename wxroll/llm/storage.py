@@ -8,7 +8,8 @@ import tempfile
 from pathlib import Path
 
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _shipped: set[str] = set()
 
@@ -34,3 +35,8 @@ def ship_package(spark: SparkSession) -> None:
         package = Path(__file__).resolve().parents[1]
         context.addPyFile(shutil.make_archive(f"{tempfile.mkdtemp()}/{package.name}", "zip", package.parent, package.name))
         _shipped.add(context.applicationId)
+
+
+def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
+    """Tells documents apart where ids are missing or repeated."""
+    return F.concat_ws(":", F.col(doc_id).cast("string"), F.xxhash64(doc_id, text))

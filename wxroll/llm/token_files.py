@@ -244,12 +244,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", (F.col("file_start") + F.col("place")).alias("start"), "ids")
 
 
-def run_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the documents of ``folder`` as token id files and describes what they hold, read back.
+def describe_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document of the files: the ids before it, its number of ids and their CRC-32."""
+    found = read_token_files(spark, folder)
+    return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
-    Per document: the ids before it, its number of ids and their CRC-32.
-    """
+
+def run_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the documents of ``folder`` as token id files and describes what they hold, read back."""
     files = new_work_dir(spark, "token-files")
     write_token_files(read_table(spark, folder, "documents"), files, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
-    found = read_token_files(spark, files)
-    return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    return describe_token_files(spark, files)

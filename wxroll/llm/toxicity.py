@@ -61,7 +61,12 @@ class Linear:
 
     @classmethod
     def fit(cls, rows: np.ndarray, columns: np.ndarray, extra: np.ndarray, wanted: np.ndarray, width: int, penalty: float = 0.3) -> Linear:
-        """Fits by gradient steps with momentum; ``rows`` and ``columns`` list the features that are present."""
+        """Fits by gradient steps with momentum; ``rows`` and ``columns`` list the features that are present.
+
+        Without any example nothing is likely.
+        """
+        if not len(wanted):
+            return cls(np.zeros(width), np.zeros(extra.shape[1]), -30.0)
         count, state = len(wanted), np.zeros(width + extra.shape[1] + 1)
         ahead, step = state.copy(), 4.0 / (count * (1 + np.bincount(rows, minlength=1).max(initial=0) + (extra**2).sum(1).max(initial=0)))
         for turn in range(600):
@@ -69,7 +74,7 @@ class Linear:
             wrong = model.probabilities(rows, columns, extra) - wanted
             slope = np.concatenate([np.bincount(columns, wrong[rows], width), extra.T @ wrong, [wrong.sum()]])
             slope[:-1] += penalty * ahead[:-1]
-            new = ahead - step * slope * count / max(count, 1)
+            new = ahead - step * slope
             ahead, state = new + turn / (turn + 3) * (new - state), new
         return cls(state[:width], state[width:-1], state[-1])
 
