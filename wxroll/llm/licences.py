@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxroll.llm.storage import read_table
+from wxroll.llm.storage import hash_sample, read_table
 from wxroll.session import materialize
 
 UNKNOWN = "unknown"
@@ -110,8 +110,8 @@ def train(docs: DataFrame, sample_rows: int = 2000) -> LicenceClassifier:
     """
     spark = docs.sparkSession
     background = docs.select(F.substring(F.split_part("text", F.lit("\n"), F.lit(1)), 1, 400).alias("paragraph"))
-    background = background.where("paragraph != ''").where(~F.col("paragraph").rlike(CUES)).distinct()
-    background = [row.paragraph for row in background.orderBy(F.xxhash64("paragraph")).limit(sample_rows).collect()]
+    background = background.where("paragraph != ''").where(~F.col("paragraph").rlike(CUES))
+    background = [row.paragraph for row in hash_sample(background, "paragraph", sample_rows).distinct().orderBy("paragraph").collect()]
     rows = [(text, 0.0, i % 4 == 0) for i, text in enumerate(background)]
     for i, text in enumerate(OTHER_NOTICES):
         rows += [(text, 0.0, i % 2 == 0)] * 5

@@ -40,3 +40,10 @@ def ship_package(spark: SparkSession) -> None:
 def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """Tells documents apart where ids are missing or repeated."""
     return F.concat_ws(":", F.col(doc_id).cast("string"), F.xxhash64(doc_id, text))
+
+
+def hash_sample(rows: DataFrame, column: str, size: int) -> DataFrame:
+    """About the ``size`` rows with the smallest hashes of ``column``; only hashes pass through the driver."""
+    hashed = rows.withColumn("_hash", F.xxhash64(column))
+    last = hashed.select("_hash").orderBy("_hash").limit(size).agg(F.max("_hash")).first()[0]
+    return hashed.where(F.col("_hash") <= F.lit(last)).drop("_hash")

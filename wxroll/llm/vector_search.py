@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wxroll.llm.storage import read_table, ship_package
+from wxroll.llm.storage import hash_sample, read_table, ship_package
 from wxroll.session import materialize
 
 #: Dimensions read between two tests.
@@ -125,7 +125,7 @@ def nearest_neighbours(
     if not sizes:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     distinct = distinct.where(F.size("embedding") == sizes["size"])
-    sample = distinct.select("embedding").orderBy(F.xxhash64("embedding")).limit(sample_rows).toPandas()["embedding"]
+    sample = hash_sample(distinct.select("embedding"), "embedding", sample_rows).toPandas()["embedding"]
     lists = max(1, min(int(sizes["count"] ** 0.5), sample_rows // 20))
     index = Index.train(np.stack(sample), lists, neighbours, recall)
 

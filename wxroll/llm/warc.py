@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxroll.llm.storage import read_table, ship_package, write_file
+from wxroll.llm.storage import hash_sample, read_table, ship_package, write_file
 from wxroll.session import new_work_dir
 
 DICTIONARY_MAGIC = 0x184D2A5D
@@ -98,8 +98,8 @@ def read_frames(data: bytes) -> Iterator[bytes]:
 
 def train_dictionary(pages: DataFrame, samples: int = 400, sample_chars: int = 8000, size: int = 32_768) -> bytes:
     """A compression dictionary from the beginnings of at most ``samples`` pages; empty where these are too few."""
-    some = pages.where("html is not null").select(F.substring("html", 1, sample_chars).alias("html"), F.xxhash64("html").alias("h"))
-    texts = [row.html.encode() for row in some.orderBy("h").limit(samples).collect()]
+    some = hash_sample(pages.where("html is not null").select("html"), "html", samples).distinct()
+    texts = [row.html.encode() for row in some.select(F.substring("html", 1, sample_chars).alias("html")).collect()]
     if len(texts) < 50 or sum(map(len, texts)) < 10 * size:
         return b""
     return zstandard.train_dictionary(size, texts).as_bytes()
