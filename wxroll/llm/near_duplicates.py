@@ -19,7 +19,7 @@ from xxhash import xxh3_64_intdigest
 
 from wxroll.llm.components import connected_components
 from wxroll.llm.storage import read_table, row_key, ship_package
-from wxroll.session import materialize
+from wxroll.session import bounded_broadcast, materialize
 
 WORDS = 5
 #: Similar sets have 100 * intersection >= SIMILAR * union.
@@ -31,6 +31,8 @@ PARTITIONS = 40
 SMALL = 60
 #: Common partitions that an as yet unlinked pair needs to be compared (fewer: 3 in a million at 0.75).
 AGREEING = 3
+#: Rows of two short columns (some 30 MB) up to which a table is sent to all executors.
+SMALL_TABLE = 1_000_000
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -160,11 +162,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     entries = described.where("n_shingles > 0").select("node", "n_shingles", F.explode("bands").alias("x")).select("node", "n_shingles", "x.*")
     looked_up = entries.select("node", "band", F.explode(F.slice("signatures", F.lit(1), F.col("looked_up"))).alias("signature"))
     common = looked_up.groupBy("signature").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    shared = materialize(looked_up.join(common.drop("last"), "signature").distinct())
+    common = materialize(common.drop("last"))
+    shared = materialize(looked_up.join(bounded_broadcast(common, SMALL_TABLE), "signature").distinct())
 
-    owners = described.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("owner"))
-    is_owner = docs["doc_id"].eqNullSafe(owners["owner"])
-    sets = materialize(shingle_sets(docs.join(owners, is_owner, "left_semi")).dropDuplicates(["node"]))
+    owners = described.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("key").alias("_key"))
+    owners = bounded_broadcast(materialize(owners.select("_key")), SMALL_TABLE)
+    sets = materialize(shingle_sets(docs.withColumn("_key", row_key()).join(owners, "_key", "left_semi")))
 
     links = materialize(linked(shared.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct(), sets))
     found = materialize(connected_components(links))
