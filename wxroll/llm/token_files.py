@@ -17,6 +17,7 @@ import os
 import re
 import struct
 import uuid
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -32,7 +33,8 @@ from wxroll.session import new_work_dir
 MAGIC = b"TOKF0001"
 HEADER = struct.Struct("<8s5q")
 #: Words kept with their ids by each Python worker; beyond that they are encoded anew.
-MAX_WORDS = 700_000
+MAX_WORDS = 600_000
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 
 
 class EliasFano:
@@ -99,9 +101,9 @@ class EliasFano:
 class WordEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
 
-    Such tokenizers never merge across the start of a word that follows a space,
-    so the ids of a text are those of its words in order. The same holds after
-    letters before other ASCII characters, and after single line ends.
+    Such tokenizers never merge across the start of a word that follows a
+    space, nor between a letter or digit and a full stop, comma or line end. So
+    the ids of a text are those of its parts between such places, in order.
     """
 
     def __init__(self, path: str):
@@ -111,35 +113,33 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.starts = re.compile(r"(?= \S)")
-        self.parts = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ɏ])(?=[\n!-@\[-`{-~])|(?<=\S\n)(?=\S)")
-        self.uneven = re.compile(r" (?:\s|$)")
+        self.starts = re.compile(rf"(?= \S)|(?<=[0-9{LETTERS}])(?=[.,\n])")
+        self.uneven = re.compile(rf"[^0-9{LETTERS}][.,]|\s\n| (?:\s|$)|\0")
         self.ids: dict[str, bytes] = {}
 
     def _library(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.dtype).tobytes() for x in found]
+        return [array(self.dtype.char, x.ids).tobytes() for x in found]
 
-    def _words(self, text: str) -> list[str]:
+    def _split(self, text: str) -> list[str]:
         if self.uneven.search(text):
-            return [word for word in self.starts.split(text) if word]
-        first, *words = text.split(" ")
-        return [*([first] if first else []), *[" " + word for word in words]]
+            return self.starts.split(text)
+        for char in " .,\n":
+            text = text.replace(char, f"\0{char}")
+        return text.split("\0")
 
     def batch(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as packed integers; a missing text has none."""
-        if len(self.ids) > MAX_WORDS:
-            self.ids.clear()
         for text in texts:
             text = text or ""
             if any(token in text for token in self.added):
                 yield self._library([text])[0]
                 continue
-            words = self._words(text)
-            new = {word: self.parts.split(word) for word in words if word not in self.ids}
-            parts = list({part for word in new.values() for part in word if part not in self.ids})
-            self.ids.update(zip(parts, self._library(parts)))
-            self.ids.update({word: b"".join(map(self.ids.__getitem__, parts)) for word, parts in new.items()})
+            if len(self.ids) > MAX_WORDS:
+                self.ids.clear()
+            words = self._split(text)
+            new = list({word for word in words if word not in self.ids})
+            self.ids.update(zip(new, self._library(new)))
             yield b"".join(map(self.ids.__getitem__, words))
 
 
