@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A wall-clock reading time is accepted only in exactly this form.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def parse_wall_clock(text: Column) -> Column:
@@ -20,6 +20,11 @@ def parse_wall_clock(text: Column) -> Column:
     return F.when(text.rlike(TIMESTAMP_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A wall-clock time as a literal, whatever time zones Spark and Python use."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def year_month(ts: Column) -> Column:
     """``year * 100 + month`` of a timestamp or date, as int."""
     return (F.year(ts) * 100 + F.month(ts)).cast("int")
@@ -55,13 +60,12 @@ def round_half_even(x: Column, digits: int) -> Column:
     return F.rint(x * F.lit(scale)) / F.lit(scale) + F.lit(0.0)
 
 
-def utc_wall_clock(instant: Column, session_time_zone: str) -> Column:
+def utc_wall_clock(instant: Column) -> Column:
     """An instant (``timestamp``) as UTC wall-clock time (``timestamp_ntz``).
 
-    A cast to ``timestamp_ntz`` gives the wall clock of the session time zone;
-    converting that from the session zone to UTC makes the result independent
-    of the session setting.
+    Counted from the epoch, so hours that a session's time zone repeats or
+    skips stay apart.
     """
-    return F.convert_timezone(
-        F.lit(session_time_zone), F.lit("UTC"), instant.cast("timestamp_ntz")
-    )
+    seconds = (F.unix_micros(instant).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    zero = F.lit(0)
+    return wall_clock(dt.datetime(1970, 1, 1)) + F.make_dt_interval(zero, zero, zero, seconds)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wxroll.functions.timeparts import days_in_month, month_start
+from wxroll.functions.timeparts import days_in_month, month_start, wall_clock
 from wxroll.session import bounded_broadcast
 
 KEYS = ("station_id",)
@@ -53,6 +53,11 @@ def since_checkpoint(
     filter runs inside the scan stage without shuffling readings; beyond that
     the join shuffles and adaptive execution splits skewed series.
     """
+    if not keys:
+        cutoff = ckpt.agg(F.max("cutoff")).first()[0]
+        if cutoff is None:
+            return r
+        return r.where(F.col("ts") >= wall_clock(cutoff) if inclusive else F.col("ts") > wall_clock(cutoff))
     after = F.col("ts") >= F.col("cutoff") if inclusive else F.col("ts") > F.col("cutoff")
     small = bounded_broadcast(ckpt.select(*keys, "cutoff"), MAX_BROADCAST_SERIES)
     return (

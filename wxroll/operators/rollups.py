@@ -79,9 +79,16 @@ def hourly_partials(r: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
 
 
 def temperature_histogram(r: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
-    """One row per series, month, date and distinct non-null temperature."""
+    """One row per series, month, date and distinct non-null temperature.
+
+    The not-null conditions on the keys, which joins on them ask for as well,
+    let Spark compute the daily and monthly medians from one histogram.
+    """
+    known = F.col(TEMP).isNotNull() & F.col("ts").isNotNull()
+    for key in (*keys, "year_month"):
+        known &= F.col(key).isNotNull()
     return (
-        r.where(F.col(TEMP).isNotNull())
+        r.where(known)
         .select(*keys, "year_month", F.to_date("ts").alias("date"), F.col(TEMP).alias("temp"))
         .groupBy(*keys, "year_month", "date", "temp")
         .agg(F.count(F.lit(1)).alias("n"))

@@ -39,11 +39,12 @@ def ingest_readings(raw: DataFrame, typed_path: str, quarantine_path: str) -> tu
     (
         typed.sortWithinPartitions("year_month", "station_id", "ts")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("year_month")
         .parquet(typed_path)
     )
     quarantine_rows(raw).write.mode("overwrite").parquet(quarantine_path)
-    typed_back = spark.read.parquet(typed_path).select(*TYPED_COLUMNS)
+    typed_back = spark.read.schema(typed.schema).parquet(typed_path).select(*TYPED_COLUMNS)
     return typed_back, spark.read.parquet(quarantine_path)
 
 

@@ -85,12 +85,14 @@ def seasonal_temp_model(r: DataFrame, min_days: int = 30) -> DataFrame:
         F.col(x) for x in ("n", "sc", "ss", "scc", "sss", "scs", "sy", "scy", "ssy")
     )
     det = _det3(n, sc, ss, sc, scc, scs, ss, scs, sss)
-    sums = sums.where(det != 0)
+    # Dates on one or two days of the year do not determine a curve; the fit is then the mean.
+    determined = F.abs(det) > 1e-9 * n * scc * sss
+    solved = lambda d, otherwise: F.when(determined, F.try_divide(d, det)).otherwise(otherwise)
     coef = sums.select(
         "station_id",
-        (_det3(sy, sc, ss, scy, scc, scs, ssy, scs, sss) / det).alias("a"),
-        (_det3(n, sy, ss, sc, scy, scs, ss, ssy, sss) / det).alias("b"),
-        (_det3(n, sc, sy, sc, scc, scy, ss, scs, ssy) / det).alias("cc"),
+        solved(_det3(sy, sc, ss, scy, scc, scs, ssy, scs, sss), sy / n).alias("a"),
+        solved(_det3(n, sy, ss, sc, scy, scs, ss, ssy, sss), F.lit(0.0)).alias("b"),
+        solved(_det3(n, sc, sy, sc, scc, scy, ss, scs, ssy), F.lit(0.0)).alias("cc"),
     )
     fitted = F.col("a") + F.col("b") * c + F.col("cc") * s
     return daily.join(coef, "station_id").select(
@@ -205,7 +207,7 @@ def temperature_gap_fill(
         .agg(F.avg("anom").alias("nb_anom"), F.avg("ntemp").alias("nb_temp"))
     )
     g = grid.join(obs, ["station_id", "date", "hour"], "left").withColumn(
-        "x", F.unix_micros(F.col("t").cast("timestamp")) / F.lit(3.6e9)
+        "x", (F.unix_date("date") * 24 + F.col("hour")).cast("double")
     )
     before = Window.partitionBy("station_id", "year_month").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy("station_id", "year_month").orderBy("x").rowsBetween(1, Window.unboundedFollowing)

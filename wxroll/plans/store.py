@@ -75,8 +75,7 @@ class StatsStore:
 
     def _write(self, name: str, rows: DataFrame, mode: str, dynamic: bool) -> None:
         w = rows.select(*self.schema(name).fieldNames()).write.mode(mode)
-        if dynamic:
-            w = w.option("partitionOverwriteMode", "dynamic")
+        w = w.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         w.partitionBy("year_month").parquet(self.path(name))
 
     def replace(self, name: str, rows: DataFrame, reads_self: bool = True) -> None:
