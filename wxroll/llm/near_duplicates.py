@@ -40,7 +40,7 @@ class WordHashes(dict):
     """Hashes of words, each computed once while it is known."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 300_000:
             self.clear()
         self[word] = value = xxh3_64_intdigest(word)
         return value

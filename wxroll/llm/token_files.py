@@ -33,7 +33,7 @@ from wxroll.session import new_work_dir
 MAGIC = b"TOKF0001"
 HEADER = struct.Struct("<8s5q")
 #: Words kept with their ids by each Python worker; beyond that they are encoded anew.
-MAX_WORDS = 600_000
+MAX_WORDS = 500_000
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 
 

@@ -38,7 +38,7 @@ class WordFeatures(dict):
         self.numbers = numbers
 
     def __missing__(self, word: str) -> tuple:
-        if len(self) > 500_000:
+        if len(self) > (20_000 if self.numbers is None else 300_000):
             self.clear()
         found = sequences(word)
         if self.numbers is not None:
