@@ -20,6 +20,7 @@ import uuid
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ from wxroll.session import new_work_dir
 
 MAGIC = b"TOKF0001"
 HEADER = struct.Struct("<8s5q")
-#: Words kept with their ids by each Python worker; beyond that they are encoded anew.
+#: Most words kept with their ids by each Python worker; beyond that the later half is forgotten.
 MAX_WORDS = 500_000
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 
@@ -136,7 +137,7 @@ class WordEncoder:
                 yield self._library([text])[0]
                 continue
             if len(self.ids) > MAX_WORDS:
-                self.ids.clear()
+                self.ids = dict(islice(self.ids.items(), MAX_WORDS // 2))  # common words came first
             words = self._split(text)
             new = list({word for word in words if word not in self.ids})
             self.ids.update(zip(new, self._library(new)))
