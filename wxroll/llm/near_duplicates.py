@@ -10,11 +10,14 @@ pair shares some. Sets with a common signature are compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache, reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
 from wxroll.llm.components import connected_components
@@ -29,8 +32,16 @@ SIMILAR = 75
 PARTITIONS = 40
 #: Bands up to this size use single shingles as signatures, which no linked pair can miss.
 SMALL = 60
-#: Common partitions that an as yet unlinked pair needs to be compared (fewer: 3 in a million at 0.75).
+#: Common partitions that a pair of larger sets needs to be compared (fewer: 3 in a million at 0.75).
 AGREEING = 3
+#: Shingles of the largest sets of a band that are sampled, as bits of a map, to estimate similarity
+#: before whole sets are compared. An estimate under ALIKE percent is over 4 standard deviations below 75.
+SAMPLE = 400
+ALIKE = 64
+#: The same for sets up to SAMPLE, whose samples are whole: only shingles that share a bit blur the estimate.
+ALIKE_WHOLE = 71
+#: 64-bit words of a map.
+MAP_WORDS = 16
 #: Rows of two short columns (some 30 MB) up to which a table is sent to all executors.
 SMALL_TABLE = 1_000_000
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
@@ -68,12 +79,23 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(mix(sum(hashes[i : i + count] * FACTORS[i] for i in range(WORDS))))
 
 
+def largest_size(band: int) -> int:
+    """The largest set of a band."""
+    largest = 0
+    for _ in range(band + 1):
+        largest = (largest + 1) * 100 // SIMILAR
+    return largest
+
+
+#: Numbers of bands of small sets, and of sets that are sampled whole.
+SMALL_BANDS, WHOLE_BANDS = (next(band for band in range(99) if largest_size(band) > size) for size in (SMALL, SAMPLE))
+
+
+@lru_cache(100_000)
 def bands(size: int) -> list[tuple[int, int]]:
     """The band of a set's size and the next one, as number and largest size; linked sets have one in common."""
-    number, smallest = 0, 1
-    while (largest := smallest * 100 // SIMILAR) < size:
-        number, smallest = number + 1, largest + 1
-    return [(number, largest), (number + 1, (largest + 1) * 100 // SIMILAR)]
+    own = next(band for band in range(999) if largest_size(band) >= size)
+    return [(band, largest_size(band)) for band in (own, own + 1)]
 
 
 def signatures(hashes: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
@@ -144,6 +166,45 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").where(similar("set_a", "set_b")).select("a", "b")
 
 
+@F.pandas_udf(StructType([StructField(f"w{i}", LongType()) for i in range(MAP_WORDS)] + [StructField("bits", LongType())]))
+def sampled(sets: pd.Series, band: pd.Series) -> pd.DataFrame:
+    """Bit maps of the shingles that every set of a band samples alike, and their numbers of set bits."""
+    maps = np.zeros((len(sets), MAP_WORDS * 64), np.uint8)
+    for bits, hashes, number in zip(maps, sets, band):
+        values = np.frombuffer(hashes, np.uint64)
+        chosen = values[(values & np.uint64(0xFFFFF)) * np.uint64(largest_size(number)) < np.uint64(SAMPLE << 20)]
+        bits[(chosen >> np.uint64(32)) % np.uint64(MAP_WORDS * 64)] = 1
+    return pd.DataFrame(np.packbits(maps, axis=1).view(np.int64), columns=[f"w{i}" for i in range(MAP_WORDS)]).assign(bits=maps.sum(axis=1, dtype=np.int64))
+
+
+def unlinked_candidates(shared: DataFrame, found: DataFrame, sizes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of nodes (``a``, ``b``) of different components in ``found`` that may be similar.
+
+    Larger sets must agree in several partitions, so each set can leave out its most
+    frequent signatures but for one: the rarest common one of such a pair is never among them.
+    """
+    placed = shared.drop("first").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("holders"))
+    placed = placed.join(mixed.where("low < high").select("signature", "holders"), "signature")
+    frequent = F.row_number().over(Window.partitionBy("node", "band").orderBy(F.desc("holders"), "signature"))
+    placed = placed.withColumn("frequent", frequent).where((F.col("frequent") >= AGREEING) | (F.col("band") < SMALL_BANDS))
+    placed = materialize(placed.drop("frequent", "holders"))
+    held = placed.groupBy("node", "band").agg(F.sort_array(F.collect_set("signature")).alias("held"))
+    samples = held.join(sets, "node").select("node", "band", "held", sampled("hashes", "band").alias("sample"))
+    apart = materialize(placed.join(samples, ["node", "band"]).join(sizes, "node"))
+
+    left, right = apart.alias("l"), apart.alias("r")
+    either = reduce(add, (F.bit_count(F.col(f"l.sample.w{i}").bitwiseOR(F.col(f"r.sample.w{i}"))) for i in range(MAP_WORDS)))
+    both = F.col("l.sample.bits") + F.col("r.sample.bits") - either
+    alike = 100 * both >= F.when(F.col("l.band") < WHOLE_BANDS, ALIKE_WHOLE).otherwise(ALIKE) * either
+    sized = 100 * F.least("l.n_shingles", "r.n_shingles") >= SIMILAR * F.greatest("l.n_shingles", "r.n_shingles")
+    # A pair with several common signatures is met at the smallest one, in the last band that it shares.
+    last_band = F.col("l.band") == F.greatest("l.own_band", "r.own_band")
+    smallest = F.element_at(F.array_intersect("l.held", "r.held"), 1) == F.col("l.signature")
+    met = (F.col("l.signature") == F.col("r.signature")) & (F.col("l.component") < F.col("r.component")) & last_band & sized & alike & smallest
+    return left.join(right, met).select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Per document ``doc_id``, ``key``, ``n_shingles`` and ``component_id``: the smallest ``doc_id`` reachable by links.
 
@@ -159,7 +220,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     described = materialize(describe(docs))
-    entries = described.where("n_shingles > 0").select("node", "n_shingles", F.explode("bands").alias("x")).select("node", "n_shingles", "x.*")
+    filled = described.where("n_shingles > 0")
+    entries = filled.select("node", F.explode("bands").alias("x")).select("node", "x.*")
     looked_up = entries.select("node", "band", F.explode(F.slice("signatures", F.lit(1), F.col("looked_up"))).alias("signature"))
     common = looked_up.groupBy("signature").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     common = materialize(common.drop("last"))
@@ -167,22 +229,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     owners = described.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("key").alias("_key"))
     owners = bounded_broadcast(materialize(owners.select("_key")), SMALL_TABLE)
-    sets = materialize(shingle_sets(docs.withColumn("_key", row_key()).join(owners, "_key", "left_semi")))
+    sets = materialize(shingle_sets(docs.withColumn("_key", row_key()).join(owners, "_key", "left_semi")).dropDuplicates(["node"]))
 
-    links = materialize(linked(shared.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct(), sets))
+    ties = shared.where("node != first").groupBy(F.col("node").alias("a"), F.col("first").alias("b"))
+    ties = ties.agg(F.count("*").alias("n"), F.min("band").alias("band")).where((F.col("n") >= AGREEING) | (F.col("band") < SMALL_BANDS))
+    links = materialize(linked(ties.select("a", "b"), sets))
     found = materialize(connected_components(links))
-    placed = shared.drop("first").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    vectors = entries.select("node", "band", "n_shingles", "signatures", (F.size("signatures") == F.col("n_shingles")).alias("whole")).dropDuplicates(["node", "band"])
-    apart = materialize(placed.join(mixed.select("signature"), "signature", "left_semi").join(vectors, ["node", "band"]))
-    left, right = apart.alias("l"), apart.alias("r")
-    agree = F.size(F.array_intersect("l.signatures", "r.signatures"))
-    either = F.col("l.n_shingles") + F.col("r.n_shingles") - agree
-    enough = F.when(F.col("l.whole") & F.col("r.whole"), 100 * agree >= SIMILAR * either).otherwise(agree >= AGREEING)
-    sized = 100 * F.least("l.n_shingles", "r.n_shingles") >= SIMILAR * F.greatest("l.n_shingles", "r.n_shingles")
-    met = (F.col("l.signature") == F.col("r.signature")) & (F.col("l.component") < F.col("r.component")) & sized & enough
-    others = left.join(right, met).select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct()
-    more = materialize(linked(others, sets))
+    sizes = filled.select("node", "n_shingles", F.col("bands")[0]["band"].alias("own_band")).distinct()
+    others = unlinked_candidates(shared, found, sizes, sets)
+    more = materialize(linked(others.distinct(), sets))
     if not more.isEmpty():
         found = materialize(connected_components(links.unionAll(more)))
 
