@@ -151,6 +151,11 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(rows, "node long, hashes binary")
 
 
+def sets_of(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets of these nodes; only numbers of nodes are sent around to find them."""
+    return sets.join(bounded_broadcast(nodes.toDF("node").distinct(), SMALL_TABLE), "node", "left_semi")
+
+
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs of nodes (``a``, ``b``) whose whole sets are similar enough."""
 
@@ -162,7 +167,8 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
         return pd.Series([compare(x, y) for x, y in zip(first, second)], dtype=bool)
 
-    first, second = (sets.select(F.col("node").alias(n), F.col("hashes").alias(f"set_{n}")) for n in "ab")
+    pairs = materialize(pairs)
+    first, second = (sets_of(pairs.select(n), sets).select(F.col("node").alias(n), F.col("hashes").alias(f"set_{n}")) for n in "ab")
     return pairs.join(first, "a").join(second, "b").where(similar("set_a", "set_b")).select("a", "b")
 
 
@@ -178,7 +184,7 @@ def sampled(sets: pd.Series, band: pd.Series) -> pd.DataFrame:
 
 
 def unlinked_candidates(shared: DataFrame, found: DataFrame, sizes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of nodes (``a``, ``b``) of different components in ``found`` that may be similar.
+    """Pairs of nodes (``a``, ``b``) of different components in ``found`` that may be similar, and how ``alike`` they seem.
 
     Larger sets must agree in several partitions, so each set can leave out its most
     frequent signatures but for one: the rarest common one of such a pair is never among them.
@@ -188,21 +194,34 @@ def unlinked_candidates(shared: DataFrame, found: DataFrame, sizes: DataFrame, s
     placed = placed.join(mixed.where("low < high").select("signature", "holders"), "signature")
     frequent = F.row_number().over(Window.partitionBy("node", "band").orderBy(F.desc("holders"), "signature"))
     placed = placed.withColumn("frequent", frequent).where((F.col("frequent") >= AGREEING) | (F.col("band") < SMALL_BANDS))
-    placed = materialize(placed.drop("frequent", "holders"))
-    held = placed.groupBy("node", "band").agg(F.sort_array(F.collect_set("signature")).alias("held"))
-    samples = held.join(sets, "node").select("node", "band", "held", sampled("hashes", "band").alias("sample"))
-    apart = materialize(placed.join(samples, ["node", "band"]).join(sizes, "node"))
+    held = placed.groupBy("node", "band").agg(F.sort_array(F.collect_set("signature")).alias("held"), F.min("component").alias("component"))
+    held = materialize(held.join(sizes, "node"))
+    samples = held.join(sets_of(held.select("node"), sets), "node").withColumn("sample", sampled("hashes", "band"))
+    samples = materialize(samples.drop("hashes"))
+    apart = samples.select("*", F.posexplode("held").alias("place", "signature"))
+    apart = apart.withColumn("smaller", F.slice("held", F.lit(1), F.col("place"))).drop("held", "place")
+    # The rows are few but meet often: a fixed number of partitions keeps all cores busy.
+    apart = apart.repartition(int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions")), "signature")
 
     left, right = apart.alias("l"), apart.alias("r")
     either = reduce(add, (F.bit_count(F.col(f"l.sample.w{i}").bitwiseOR(F.col(f"r.sample.w{i}"))) for i in range(MAP_WORDS)))
-    both = F.col("l.sample.bits") + F.col("r.sample.bits") - either
-    alike = 100 * both >= F.when(F.col("l.band") < WHOLE_BANDS, ALIKE_WHOLE).otherwise(ALIKE) * either
+    # Bits of both maps are counted twice in the sum. "either" is long, and the JVM leaves overlong code uncompiled: use it sparingly.
+    bits = F.col("l.sample.bits") + F.col("r.sample.bits")
+    alike = 100 * bits >= F.when(F.col("l.band") < WHOLE_BANDS, 100 + ALIKE_WHOLE).otherwise(100 + ALIKE) * either
     sized = 100 * F.least("l.n_shingles", "r.n_shingles") >= SIMILAR * F.greatest("l.n_shingles", "r.n_shingles")
     # A pair with several common signatures is met at the smallest one, in the last band that it shares.
     last_band = F.col("l.band") == F.greatest("l.own_band", "r.own_band")
-    smallest = F.element_at(F.array_intersect("l.held", "r.held"), 1) == F.col("l.signature")
+    smallest = ~F.arrays_overlap("l.smaller", "r.smaller")
     met = (F.col("l.signature") == F.col("r.signature")) & (F.col("l.component") < F.col("r.component")) & last_band & sized & alike & smallest
-    return left.join(right, met).select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
+    return left.join(right, met).select(F.col("l.node").alias("a"), F.col("r.node").alias("b"), (bits / either).alias("alike"))
+
+
+def apart_in(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """The pairs of nodes (``a``, ``b``) that lie in different components."""
+    for node in "ab":
+        own = found.select(F.col("node").alias(node), F.col("component").alias(f"component_{node}"))
+        pairs = pairs.join(own, node, "left").withColumn(f"component_{node}", F.coalesce(f"component_{node}", node))
+    return pairs.where("component_a != component_b").select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -236,10 +255,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = materialize(linked(ties.select("a", "b"), sets))
     found = materialize(connected_components(links))
     sizes = filled.select("node", "n_shingles", F.col("bands")[0]["band"].alias("own_band")).distinct()
-    others = unlinked_candidates(shared, found, sizes, sets)
-    more = materialize(linked(others.distinct(), sets))
-    if not more.isEmpty():
-        found = materialize(connected_components(links.unionAll(more)))
+    others = materialize(unlinked_candidates(shared, found, sizes, sets).groupBy("a", "b").agg(F.max("alike").alias("alike")))
+    # The closest partner of each node joins most groups; then few pairs are left to compare.
+    closest = others.groupBy("a").agg(F.max_by("b", "alike").alias("b"))
+    closest = closest.union(others.groupBy("b").agg(F.max_by("a", "alike").alias("a")).select("a", "b")).distinct()
+    for ahead in (True, False):
+        more = materialize(linked(closest if ahead else apart_in(others, found), sets))
+        if not more.isEmpty():
+            links = links.unionAll(more)
+            found = materialize(connected_components(links))
 
     grouped = described.drop("bands").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     groups = grouped.where("n_shingles > 0").groupBy("component")
