@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxroll.llm import decontamination, mixing, near_duplicates, token_files, toxicity
-from wxroll.llm.storage import read_table
+from wxroll.llm.storage import read_table, written_order
 from wxroll.session import new_work_dir
 
 
@@ -39,9 +39,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Writes the token ids of the corpus and returns each document's place in the files."""
-    files = new_work_dir(spark, "corpus-tokens")
-    token_files.write_token_files(docs, files, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
+    """Writes the token ids of the corpus, in the order in which ``docs`` was written, and returns each document's place in the files."""
+    files, tokenizer = new_work_dir(spark, "corpus-tokens"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_files(docs.withColumn("_written", written_order()), files, tokenizer, end_id=2, order="_written")
     return token_files.describe_token_files(spark, files)
 
 

@@ -8,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tests.conftest import scale_dir
-from wxroll.llm import token_counts, token_files
+from wxroll.llm import mixing, token_counts, token_files
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -73,6 +74,23 @@ def test_token_files_round_trip(spark, tmp_path, file_ids):
     assert [(r.doc_id, r.start, np.frombuffer(r.ids, "<u4").tolist()) for r in found] == expected
 
 
+@pytest.mark.parametrize("doc_ids", [[None, None], [None, 3, 3], [3, None, -5, 2**62, 3, None], [3, 2, 1], [1, None]])
+def test_document_ids_in_any_order(doc_ids):
+    texts = [b"\1\0" * (i + 1) for i in range(len(doc_ids))]
+    assert token_files.unpack_file(token_files.pack_file(doc_ids, texts, 2))[0] == doc_ids
+
+
+def test_corpus_is_encoded_in_training_order(spark, tmp_path):
+    """Made-up sources: the one that fades and the one that grows meet in the files as they were mixed."""
+    rows = [(i, "b" if i % 2 else "a", f"text number {i} of its source", 0) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, n_chars long")
+    corpus_pipeline.mix_sources(spark, docs, "").write.parquet(f"{tmp_path}/mixed")
+    found = corpus_pipeline.encode(spark, spark.read.parquet(f"{tmp_path}/mixed"), "").orderBy("start").collect()
+    mixed = mixing.mixed_documents(mixing.plan_mix(mixing.with_word_count(docs), mixing.alternating_schedules(docs))).collect()
+    assert [r.doc_id for r in found] == [r.doc_id for r in mixed]
+    assert [r.doc_id for r in found] != sorted(r.doc_id for r in found)
+
+
 def test_token_file_digests(spark):
     first = token_files.run_token_files(spark, scale_dir("sf0.001")).orderBy("start").first()
     text = spark.read.parquet(f"{scale_dir('sf0.001')}/documents.parquet").orderBy("doc_id").first().text

@@ -19,6 +19,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def written_order() -> Column:
+    """Sorts the rows of a Parquet table that Spark wrote as they were written: by task, file and row."""
+    name = F.col("_metadata.file_name")
+    task = F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long")
+    return F.struct(task.alias("task"), name.alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
 def write_file(uri: str, data: bytes) -> None:
     """Writes one file to shared storage from inside a task; ``uri`` is a path or a file, hdfs, s3 or gs address."""
     uri = re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "file:///", uri))

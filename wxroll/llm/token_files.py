@@ -1,12 +1,16 @@
 """Token id files: concatenated ids with document boundaries in Elias-Fano code.
 
-A file holds the documents of one id range, in ascending order:
+A file holds documents that follow each other, by default those of one id range in ascending order:
 
 * ``TOKF0001``, then the numbers of documents, of ids, of documents without an
   id, the smallest document id and the bytes of a token id (five 8-byte integers);
 * the document ends and the document ids, each a rising sequence in Elias-Fano code;
 * the token ids of all documents, one after another, in 2 or 4 bytes each.
 
+Where document ids do not rise, a file starts with ``TOKF0002``. In place of the
+coded ids it has the places of documents without an id in Elias-Fano code, then
+the id of each document in 8 bytes (0 if it has none).
+
 Elias-Fano code takes about ``2 + log2(range / count)`` bits a value instead of
 64. All numbers are little-endian.
 """
@@ -31,7 +35,7 @@ from pyspark.sql import functions as F
 from wxroll.llm.storage import read_table, ship_package, write_file
 from wxroll.session import new_work_dir
 
-MAGIC = b"TOKF0001"
+MAGIC, UNORDERED = b"TOKF0001", b"TOKF0002"
 HEADER = struct.Struct("<8s5q")
 #: Most words kept with their ids by each Python worker; beyond that the later half is forgotten.
 MAX_WORDS = 500_000
@@ -151,35 +155,48 @@ def encoder(path: str) -> WordEncoder:
 
 
 def pack_file(doc_ids: list[int | None], texts: list[bytes], width: int) -> bytes:
-    """One token id file; ``doc_ids`` rise, missing ones first."""
-    missing = sum(x is None for x in doc_ids)
-    ids = np.array(doc_ids[missing:], np.int64)
-    smallest = int(ids[0]) if len(ids) else 0
+    """One token id file of documents in the given order."""
+    absent = [place for place, x in enumerate(doc_ids) if x is None]
+    missing = len(absent)
     ends = np.cumsum([len(x) // width for x in texts], dtype=np.uint64)
-    head = HEADER.pack(MAGIC, len(texts), int(ends[-1]), missing, smallest, width)
-    offsets = ids.astype(np.uint64) - np.int64(smallest).astype(np.uint64)
-    return b"".join([head, EliasFano.encode(ends).to_bytes(), EliasFano.encode(offsets).to_bytes(), *texts])
+    ids = np.array([x for x in doc_ids[missing:] if x is not None], np.int64)
+    if len(ids) == len(doc_ids) - missing and (ids[1:] >= ids[:-1]).all():  # missing ones come first, the others rise
+        magic, smallest = MAGIC, int(ids[0]) if len(ids) else 0
+        coded = EliasFano.encode(ids.astype(np.uint64) - np.int64(smallest).astype(np.uint64)).to_bytes()
+    else:
+        magic, smallest = UNORDERED, 0
+        coded = EliasFano.encode(np.array(absent, np.uint64)).to_bytes() + np.array([x or 0 for x in doc_ids], "<i8").tobytes()
+    head = HEADER.pack(magic, len(texts), int(ends[-1]), missing, smallest, width)
+    return b"".join([head, EliasFano.encode(ends).to_bytes(), coded, *texts])
 
 
 def unpack_file(data: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray]:
     """The document ids, document ends and token ids of a file."""
     magic, count, total, missing, smallest, width = HEADER.unpack_from(data)
-    if magic != MAGIC:
+    if magic not in (MAGIC, UNORDERED):
         raise ValueError("not a token id file")
     ends, rest = EliasFano.from_buffer(memoryview(data)[HEADER.size :])
-    offsets, rest = EliasFano.from_buffer(rest)
-    doc_ids = (offsets.values() + np.int64(smallest).astype(np.uint64)).astype(np.int64)
+    coded, rest = EliasFano.from_buffer(rest)
+    if magic == MAGIC:
+        doc_ids = [None] * missing + (coded.values() + np.int64(smallest).astype(np.uint64)).astype(np.int64).tolist()
+    else:
+        doc_ids, rest = np.frombuffer(rest[: 8 * count], "<i8").tolist(), rest[8 * count :]
+        for place in coded.values().tolist():
+            doc_ids[place] = None
     tokens = np.frombuffer(rest, f"<u{width}")
     if len(tokens) != total or ends.count != count:
         raise ValueError("token id file is cut short")
-    return [None] * missing + doc_ids.tolist(), ends.values().astype(np.int64), tokens
+    return doc_ids, ends.values().astype(np.int64), tokens
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, file_ids: int = 8_000_000) -> None:
-    """Encodes the whole ``text`` of every row and writes token id files in ascending ``doc_id`` order.
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, file_ids: int = 8_000_000, order: str | None = None
+) -> None:
+    """Encodes the whole ``text`` of every row and writes token id files in ascending order of the column ``order``.
 
     ``end_id`` follows each document; null and empty texts have only that.
-    Rows with a null ``doc_id`` come first, repeated ones follow each other. A
+    Without ``order``, rows are in ``doc_id`` order: those with a null
+    ``doc_id`` come first, repeated ones follow each other. A
     file takes up to about ``file_ids`` ids, or one longer document. The table
     ``folder/manifest`` names the files of successful tasks in order, so files
     left by lost or repeated tasks are never read.
@@ -208,8 +225,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         if ids:
             yield flush()
 
+    place = F.col(order) if order else F.col("doc_id").cast("long")
     ordered = (
-        docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text", F.col("doc_id").cast("long").alias("place"))
+        docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text", place.alias("place"))
         .repartitionByRange("place")
         .sortWithinPartitions("place", "text")
         .select("doc_id", "text")
