@@ -29,6 +29,15 @@ def test_changed_numbers_names_and_units(spark):
     assert {r.doc_id for r in kept} == {2, 3, 4, 5}
 
 
+def test_items_beside_their_variants(spark):
+    """Made-up worksheets: a question stands in them with its own numbers and with others."""
+    others = [QUESTION.replace("9:30", f"{n}:10").replace("120", str(n * 7)).replace("15", str(n)).replace("Anna", name) for n, name in ((3, "Omar"), (4, "Lena"))]
+    items = spark.createDataFrame([(1, QUESTION), (2, others[0])], "item_id long, text string")
+    rows = [(1, " ".join([QUESTION, *others])), (2, f"{others[1]} Then think. {QUESTION}"), (3, f"{QUESTION} {others[0]}")]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, j) for i in (1, 2, 3) for j in (1, 2)]
+
+
 def test_licence_notices(spark):
     """Made-up documents around published notices."""
     rows = [

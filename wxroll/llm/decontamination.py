@@ -3,7 +3,8 @@
 Texts are turned into templates: numbers, names and units become typed slots. Runs
 of template words that documents and benchmark items share are found by a hash join.
 A document is reported where such runs cover much of an item and the values in the
-slots are exchanged consistently: each value of the item stands for one in the document.
+slots are exchanged consistently: each value of the item stands for one in the document,
+or in one of the places where the document has the item.
 """
 
 from __future__ import annotations
@@ -44,47 +45,87 @@ def words(marked: Column) -> Column:
     return F.array_remove(F.split(F.lower(marked), r"[^\p{L}\p{M}\p{Nd}_\x01-\x03]+"), "")
 
 
+def template(marked: Column) -> Column:
+    """The words of a marked text with only the marks of its slots."""
+    return words(F.regexp_replace(marked, SLOT, "$1"))
+
+
 def run_hashes(marked: Column) -> Column:
     """The hashes of all runs of template words in a marked text."""
     each = lambda x: F.transform(F.sequence(F.lit(1), F.size(x) - WINDOW + 1), lambda i: F.xxhash64(F.slice(x, i, WINDOW)))
     # The outer transform has one element: it splits the text once for all runs.
-    split_once = F.transform(F.array(words(F.regexp_replace(marked, SLOT, "$1"))), lambda x: F.when(F.size(x) >= WINDOW, each(x)))
+    split_once = F.transform(F.array(template(marked)), lambda x: F.when(F.size(x) >= WINDOW, each(x)))
     return F.element_at(split_once, 1)
 
 
+def is_slot(word: Column) -> Column:
+    return F.ascii(word) <= 3
+
+
+def has_plain_words(run: Column) -> Column:
+    """Whether enough words of a run are no slots."""
+    return F.size(F.filter(run, lambda x: ~is_slot(x))) >= PLAIN
+
+
+def occurrences() -> Column:
+    """The groups of runs that a found run belongs to; one of them holds each place where a document has an item.
+
+    Runs of one place have about the same ``shift`` between document and item. Groups
+    are the same shift, overlapping ranges of shifts for texts with words put in or left
+    out, and the whole document for items whose parts lie further apart.
+    """
+    group = lambda kind, number: F.struct(F.lit(kind).alias("kind"), number.cast("long").alias("number"))
+    groups = [F.when(F.col("nth") == 0, group(0, F.lit(0))), group(1, F.col("shift"))]
+    for kind, part in ((2, 8), (3, 2)):
+        step = F.floor(F.col("shift") / F.greatest(F.col("item_size") / part, F.lit(1.0)))
+        groups += [group(kind, step), group(kind, step - 1)]
+    return F.explode(F.array_compact(F.array(*groups))).alias("group")
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, coverage: float = 0.5, consistency: float = 0.9) -> DataFrame:
     """The benchmark items that documents contain.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``.
     A row names a document (also by its ``key``, see ``row_key``) and an item,
     the share of the item's runs found, and the share of its slot values that
-    stand for one value throughout. Texts with fewer words than a run are never
-    reported, nor are runs made mostly of slots counted. Null texts are empty.
+    stand for one value throughout, both where the document has most of the item.
+    Texts with fewer words than a run are never reported, nor are runs made mostly
+    of slots counted. Null texts are empty.
     """
-    marked = items.where("item_id is not null").select("item_id", mark_slots(F.col("text")).alias("marked"))
-    asked = marked.select("item_id", words(F.col("marked")).alias("item_words"), F.posexplode(run_hashes(F.col("marked"))).alias("place", "hash"))
-    asked = asked.withColumn("item_run", F.slice("item_words", F.col("place") + 1, WINDOW)).drop("item_words", "place")
-    asked = asked.where(F.size(F.filter("item_run", lambda x: F.ascii(x) > 3)) >= PLAIN).dropDuplicates(["item_id", "hash"])
+    items = items.where("item_id is not null").select("item_id", "text")
+    marked = items.select("item_id", mark_slots(F.col("text")).alias("marked"))
+    asked = marked.select("item_id", words(F.col("marked")).alias("item_words"), F.posexplode(run_hashes(F.col("marked"))).alias("at", "hash"))
+    asked = asked.select("item_id", "hash", "at", F.slice("item_words", F.col("at") + 1, WINDOW).alias("run"), F.size("item_words").alias("item_size"))
+    asked = materialize(asked.where(has_plain_words(F.col("run"))).withColumn("part", F.col("hash")))
+    asked = asked.groupBy("item_id", "hash", "part").agg(F.max("item_size").alias("item_size"), F.sort_array(F.collect_set(F.struct("at", "run"))).alias("item_runs"))
     asked = materialize(asked)
-    totals = asked.groupBy("item_id").agg(F.count("*").alias("runs"))
+    totals = asked.groupBy("item_id").agg(F.countDistinct("part").alias("runs"))
 
     keyed = docs.select("doc_id", "text", row_key().alias("key"))
     runs = keyed.select("doc_id", "key", F.posexplode(run_hashes(mark_slots(F.col("text")))).alias("place", "hash"))
     found = materialize(runs.join(bounded_broadcast(asked, 200_000), "hash"))
-    covered = found.groupBy("doc_id", "key", "item_id").agg(F.countDistinct("hash").alias("found"))
-    covered = covered.join(totals, "item_id").withColumn("coverage", F.col("found") / F.col("runs")).where(F.col("coverage") >= coverage)
-    covered = materialize(covered.select("doc_id", "key", "item_id", "coverage"))
-
-    is_slot = lambda x: F.ascii(x) <= 3
-    slotted = found.where(F.exists("item_run", is_slot)).join(covered.select("key", "item_id"), ["key", "item_id"], "left_semi")
+    covered = found.groupBy("doc_id", "key", "item_id").agg(F.countDistinct("part").alias("found"))
+    covered = covered.join(totals, "item_id").where(F.col("found") / F.col("runs") >= coverage)
+    covered = materialize(covered.select("doc_id", "key", "item_id", "runs"))
+
+    pairs = covered.select("key", "item_id", "runs").distinct()
+    placed = found.drop("doc_id").join(pairs, ["key", "item_id"]).select("*", F.posexplode("item_runs").alias("nth", "item_run"))
+    placed = placed.select("key", "item_id", "runs", "part", "place", "nth", "item_size", (F.col("place") - F.col("item_run.at")).alias("shift"), "item_run.run")
+    placed = materialize(placed.distinct())
+    groups = placed.select("key", "item_id", "runs", "part", occurrences()).groupBy("key", "item_id", "group", "runs")
+    groups = groups.agg((F.countDistinct("part") / F.col("runs")).alias("coverage")).where(F.col("coverage") >= coverage).drop("runs")
+
+    slotted = placed.where(F.exists("run", is_slot)).withColumnRenamed("run", "item_run")
     texts = keyed.join(slotted.select("key").distinct(), "key", "left_semi").select("key", words(mark_slots(F.col("text"))).alias("words"))
     texts = materialize(texts.dropDuplicates(["key"]))
-    pairs = F.arrays_zip("item_run", F.slice("words", F.col("place") + 1, WINDOW).alias("run"))
-    slots = slotted.join(texts, "key").select("key", "item_id", F.explode(pairs).alias("slot")).select("key", "item_id", "slot.item_run", "slot.run")
-    values = slots.where(is_slot("item_run")).groupBy("key", "item_id", "item_run").agg((F.countDistinct("run") == 1).cast("int").alias("same"))
-    checked = covered.join(values.groupBy("key", "item_id").agg(F.avg("same").alias("consistency")), ["key", "item_id"], "left")
-    checked = checked.withColumn("consistency", F.coalesce("consistency", F.lit(1.0))).where(F.col("consistency") >= consistency)
-    return checked.select("doc_id", "key", "item_id", "coverage", "consistency")
+    both = F.arrays_zip("item_run", F.slice("words", F.col("place") + 1, F.size("item_run")).alias("run"))
+    slots = slotted.join(texts, "key").select("key", "item_id", "nth", "shift", "item_size", F.explode(F.filter(both, lambda x: is_slot(x["item_run"]))).alias("slot"))
+    slots = slots.select("key", "item_id", "nth", "shift", "item_size", "slot.item_run", "slot.run").distinct()
+    values = slots.select("key", "item_id", "item_run", "run", occurrences()).groupBy("key", "item_id", "group", "item_run")
+    values = values.agg((F.min("run") == F.max("run")).cast("int").alias("same")).groupBy("key", "item_id", "group").agg(F.avg("same").alias("consistency"))
+    checked = groups.join(values, ["key", "item_id", "group"], "left").withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
+    best = checked.where(F.col("consistency") >= consistency).groupBy("key", "item_id").agg(F.max(F.struct("coverage", "consistency")).alias("best"))
+    return covered.join(best, ["key", "item_id"]).select("doc_id", "key", "item_id", "best.coverage", "best.consistency")
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
