@@ -38,6 +38,15 @@ def test_items_beside_their_variants(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, j) for i in (1, 2, 3) for j in (1, 2)]
 
 
+def test_short_items(spark):
+    """Made-up questions with fewer words than a run, or with hardly any words but numbers."""
+    texts = ["What is 12 + 7?", "Who wrote the old red book?", "3 4 5 6 7 8 9 10 11 12 next", "How many apples does Anna have?", "", "?"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    rows = ["Quiz one What is 12 + 7? Say it.", "what is 12 - 7?", "So: who wrote the old red book", "Count 3 4 5 6 7 8 9 10 11 12 next", "3 4 5 6 7 8 9 10 11 13 next", "How many apples does Omar have?", ""]
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (2, 1), (3, 2), (5, 3)]
+
+
 def test_licence_notices(spark):
     """Made-up documents around published notices."""
     rows = [

@@ -67,6 +67,31 @@ def has_plain_words(run: Column) -> Column:
     return F.size(F.filter(run, lambda x: ~is_slot(x))) >= PLAIN
 
 
+def verbatim(text: Column) -> Column:
+    """The lower-case words and signs of a text, such as those of a sum."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{Nd}]+|[\p{S}*/%-]"), F.lit(0))
+
+
+def whole_runs(items: DataFrame) -> DataFrame:
+    """Items as one run of their own ``length``: ``exact``, and as templates if they have enough plain words."""
+    # A capital marks a name only after another word, so an item's first word has two forms.
+    inside, rest = mark_slots(F.concat(F.lit("a "), "text")), lambda x: F.slice(x, F.lit(2), F.size(x))
+    forms = [(True, verbatim(F.col("text")), verbatim(F.col("text")))]
+    forms += [(False, words(mark_slots(F.col("text"))), template(mark_slots(F.col("text")))), (False, rest(words(inside)), rest(template(inside)))]
+    forms = F.array(*(F.struct(F.lit(exact).alias("exact"), run.alias("run"), hashed.alias("hashed")) for exact, run, hashed in forms))
+    runs = items.select("item_id", F.inline(forms)).where((F.size("run") > 0) & (F.col("exact") | has_plain_words(F.col("run"))))
+    return runs.select("item_id", F.xxhash64("exact", "hashed").alias("hash"), "exact", "run", F.size("hashed").alias("length"))
+
+
+def whole_run_hashes(docs: DataFrame, lengths: list[tuple[bool, int]]) -> DataFrame:
+    """The hashes of all runs of these lengths in documents, for ``whole_runs``."""
+    kinds = F.array(*(F.struct(F.lit(exact).alias("exact"), F.lit(length).alias("length")) for exact, length in lengths))
+    each = lambda x: F.transform(F.sequence(F.lit(1), F.size(x) - F.col("length") + 1), lambda i: F.xxhash64("exact", F.slice(x, i, F.col("length"))))
+    split = F.when(F.col("exact"), verbatim(F.col("text"))).otherwise(template(mark_slots(F.col("text"))))
+    hashes = F.element_at(F.transform(F.array(split), lambda x: F.when(F.size(x) >= F.col("length"), each(x))), 1)
+    return docs.select("*", F.inline(kinds)).select("doc_id", "key", F.posexplode(hashes).alias("place", "hash"))
+
+
 def occurrences() -> Column:
     """The groups of runs that a found run belongs to; one of them holds each place where a document has an item.
 
@@ -89,20 +114,27 @@ def find_leaks(docs: DataFrame, items: DataFrame, coverage: float = 0.5, consist
     A row names a document (also by its ``key``, see ``row_key``) and an item,
     the share of the item's runs found, and the share of its slot values that
     stand for one value throughout, both where the document has most of the item.
-    Texts with fewer words than a run are never reported, nor are runs made mostly
-    of slots counted. Null texts are empty.
+    Runs made mostly of slots do not count. Items without other runs, as short
+    ones, are looked up whole; with few plain words, only with their own values.
+    Null texts are empty, and empty items are in no document.
     """
     items = items.where("item_id is not null").select("item_id", "text")
     marked = items.select("item_id", mark_slots(F.col("text")).alias("marked"))
     asked = marked.select("item_id", words(F.col("marked")).alias("item_words"), F.posexplode(run_hashes(F.col("marked"))).alias("at", "hash"))
     asked = asked.select("item_id", "hash", "at", F.slice("item_words", F.col("at") + 1, WINDOW).alias("run"), F.size("item_words").alias("item_size"))
     asked = materialize(asked.where(has_plain_words(F.col("run"))).withColumn("part", F.col("hash")))
+    whole = materialize(whole_runs(items.join(asked.select("item_id").distinct(), "item_id", "left_anti")))
+    lengths = [tuple(row) for row in whole.select("exact", "length").distinct().collect()]
+    # The forms of a whole item are one part of it: any of them covers it.
+    asked = asked.unionByName(whole.select("item_id", "hash", F.lit(0).alias("at"), "run", F.col("length").alias("item_size"), F.lit(0).cast("long").alias("part")))
     asked = asked.groupBy("item_id", "hash", "part").agg(F.max("item_size").alias("item_size"), F.sort_array(F.collect_set(F.struct("at", "run"))).alias("item_runs"))
     asked = materialize(asked)
     totals = asked.groupBy("item_id").agg(F.countDistinct("part").alias("runs"))
 
     keyed = docs.select("doc_id", "text", row_key().alias("key"))
     runs = keyed.select("doc_id", "key", F.posexplode(run_hashes(mark_slots(F.col("text")))).alias("place", "hash"))
+    if lengths:
+        runs = runs.unionByName(whole_run_hashes(keyed, lengths))
     found = materialize(runs.join(bounded_broadcast(asked, 200_000), "hash"))
     covered = found.groupBy("doc_id", "key", "item_id").agg(F.countDistinct("part").alias("found"))
     covered = covered.join(totals, "item_id").where(F.col("found") / F.col("runs") >= coverage)
