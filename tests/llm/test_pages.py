@@ -19,6 +19,11 @@ PROSE = "A long sentence, with commas, that goes on for quite a while before it
         (f"<div class='content'><p>{PROSE}<br>Next\n line</p></div><div id=comments><p>{PROSE}</p></div>", f"{PROSE} Next line"),
         (f"<body><div class='cookie-notice'>{PROSE}</div><main><section><p>{PROSE}</section><section>End</section></main>", f"{PROSE}\n\nEnd"),
         (f"<article><p>{PROSE}</p><form>Mail <input></form><aside>More</aside><script>x='</p>'</script></article>", PROSE),
+        (f"<body><form id=aspnetForm><input name=a><div><p>{PROSE}</p><p>{PROSE}</p></div></form><div class=footer>{PROSE * 3}</div>", f"{PROSE}\n\n{PROSE}"),
+        (f"<div class='page has-sidebar'><article><p>{PROSE}</p></article><div class=sidebar>{PROSE}</div></div>", PROSE),
+        (f"<div class='sidebar-layout'><article><p>{PROSE}</p></article></div><div id=comments><p>{PROSE * 4}</p></div>", PROSE),
+        (f"<div class=overlay><main><p>{PROSE}</p></main></div><div class=cookies><p>{PROSE * 4}</p></div>", PROSE),
+        (f"<div><p>{PROSE}</p></div><div id=comments><article class=comment><p>{PROSE * 4}</p></article></div>", PROSE),
         ("<ul><li><a href=x>one</a><li><a href=y>two</a></ul>", "one\n\ntwo"),
     ],
 )

@@ -22,19 +22,29 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-#: Elements that never hold article text.
+#: Elements without article text, unless they are wrapped around the article (see ``keep_wrappers``).
 SKIPPED = frozenset(
     "aside button canvas datalist dialog fieldset footer form head iframe input label math menu nav noscript object "
     "option script select style svg template textarea title audio video".split()
 )
+#: Those of them that some pages wrap around the article.
+WRAPPERS = frozenset("aside dialog fieldset footer form".split())
 SKIPPED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
 #: Words of class names and ids that mark adverts, notices, menus, sidebars and comments.
 MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adsense|advert\w*|sponsor\w*|promo\w*|banner|popup|modal|overlay|cookies?|consent|gdpr|notices?|notification|"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|adsense|advert\w*|sponsor\w*|promo\w*|banner|popup|modal|overlay|cookies?|consent|gdpr|notices?|notification|"
     r"newsletter|subscri\w+|signup|login|paywall|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|sidebar|side|widget|masthead|"
     r"footer|related|recommend\w*|share|sharing|social|comments?|commentlist|disqus|replies|respond|toolbar|skip)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+#: Those of them that mark text by others or about other things, however long it is.
+FOREIGN = re.compile(
+    r"(?:^|[\s_-])(?:ads?|adsense|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|notification|newsletter|footer|related|"
+    r"recommend\w*|comments?|commentlist|disqus|replies|respond)(?=$|[\s_-])",
+    re.IGNORECASE,
+)
+#: Why an element is skipped: it never has article text, is about other things, or looks like a part around the article.
+NEVER, OTHER, AROUND = 3, 2, 1
 #: What an open element ends when the key begins, as page authors leave out end tags.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HOLDERS = frozenset("ul ol dl table tbody thead tfoot body html".split())
@@ -44,11 +54,12 @@ PARAGRAPHS = frozenset("p pre blockquote td li dd div section article main body"
 class Element:
     """An element with its texts and elements in page order."""
 
-    __slots__ = ("tag", "parent", "children", "skipped", "size", "linked", "points")
+    __slots__ = ("tag", "parent", "children", "skipped", "size", "linked", "points", "plain", "article")
 
-    def __init__(self, tag: str, parent: Element | None, skipped: bool = False):
+    def __init__(self, tag: str, parent: Element | None, skipped: int = 0):
         self.tag, self.parent, self.children, self.skipped = tag, parent, [], skipped
         self.size, self.linked, self.points = 0, 0, 0.0
+        self.plain, self.article = 0, ""
 
 
 class TreeBuilder(HTMLParser):
@@ -57,6 +68,7 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Element("html", None)
+        self.elements = [self.root]
 
     def _close(self, tags: set[str], within: frozenset[str]) -> None:
         at = self.open
@@ -70,13 +82,21 @@ class TreeBuilder(HTMLParser):
             self._close({"p"}, HOLDERS | {"article", "section", "div", "td"})
         if tag in ENDS:
             self._close(ENDS[tag], HOLDERS)
-        skipped = tag in SKIPPED
-        if not skipped and attrs and tag not in ("html", "body", "article", "main"):
-            known = dict(attrs)
-            marks = f"{known.get('class') or ''} {known.get('id') or ''}"
-            skipped = known.get("role") in SKIPPED_ROLES or "hidden" in known or bool(MARKS.search(marks))
+        skipped = 0
+        if tag in SKIPPED:
+            skipped = NEVER if tag not in WRAPPERS else AROUND if tag in ("form", "fieldset") else OTHER
+        known = dict(attrs)
+        marks = f"{known.get('class') or ''} {known.get('id') or ''}" if attrs else ""
+        if skipped != NEVER and attrs and tag not in ("html", "body", "article", "main"):
+            if known.get("role") in SKIPPED_ROLES - {"form"} or "hidden" in known or FOREIGN.search(marks) and MARKS.search(marks):
+                skipped = OTHER
+            elif known.get("role") == "form" or MARKS.search(marks):
+                skipped = skipped or AROUND
         child = Element(tag, self.open, skipped)
+        if tag == "main" or tag == "article" and not FOREIGN.search(marks):
+            child.article = tag
         self.open.children.append(child)
+        self.elements.append(child)
         if tag not in VOID:
             self.open = child
 
@@ -94,6 +114,29 @@ class TreeBuilder(HTMLParser):
         self.open.children.append(data)
 
 
+def keep_wrappers(elements: list[Element]) -> None:
+    """Keeps skipped elements that are wrapped around the article; ``elements`` are in page order.
+
+    They hold the ``main`` element, or most of the text outside links, comments
+    and notices: half of it if that is a form or has an ``article`` element, else
+    three quarters. Comments, notices and the like need such an element in any case.
+    """
+    if all(at.skipped in (0, NEVER) for at in elements):
+        return
+    for at in reversed(elements):
+        at.plain = 0 if at.tag == "a" else at.plain + sum(len(child.strip()) for child in at.children if isinstance(child, str))
+        if at.parent and at.skipped != NEVER:
+            at.parent.article = max(at.parent.article, at.article)  # "main" comes after "article"
+            at.parent.plain += at.plain if at.skipped != OTHER else 0
+    whole = elements[0].plain
+    for at in elements:
+        if at.skipped in (OTHER, AROUND):
+            total = whole + at.plain if at.skipped == OTHER else whole
+            most = at.plain > total * (0.5 if at.article or at.tag == "form" else 0.75)
+            if at.article == "main" or most and (at.article or at.skipped == AROUND):
+                at.skipped = 0
+
+
 def text_blocks(elements: list[Element]) -> list[str]:
     """The texts between block elements, in page order, each with single spaces."""
     blocks, parts = [], []
@@ -150,6 +193,7 @@ def main_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
+    keep_wrappers(builder.elements)
     found = score(builder.root)
     best = max(found, key=lambda x: x.points)
     if not best.points:  # no paragraph of some length: all text outside menus and the like
