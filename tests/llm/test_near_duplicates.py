@@ -1,6 +1,8 @@
 import random
 
+import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from tests.conftest import scale_dir
 from wxroll.llm import near_duplicates
@@ -74,3 +76,28 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 99), (99, 99)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {**{i: 1 for i in range(1, 61)}, 99: 99, 100: 99}
+
+
+def test_short_texts_whose_shingles_collide(spark):
+    """Made-up words: two shingles of a pair share a bit of the map, and another text has the pair's signature and the smallest node."""
+    rng = random.Random(3)
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    node = lambda text: near_duplicates.signed(np.array([xxh3_64_intdigest(near_duplicates.shingles(text).tobytes())], np.uint64))[0]
+    bits = lambda text: {int(x >> np.uint64(32)) % (near_duplicates.MAP_WORDS * 64) for x in near_duplicates.shingles(text)}
+    while True:
+        text = words(8)
+        least = near_duplicates.signatures(near_duplicates.shingles(" ".join(text)))
+        shorter = near_duplicates.signatures(near_duplicates.shingles(" ".join(text[:7])))
+        looked_up = [{(band, x) for band, n, found in side for x in found[:n].tolist()} for side in (least, shorter)]
+        if len(bits(" ".join(text[:7]))) == 2 and looked_up[0] & looked_up[1]:
+            break
+    pair = [" ".join(text), " ".join(text[:7])]
+    first = near_duplicates.shingles(pair[1])[0]
+    phrase = next(text[i : i + 5] for i in range(3) if near_duplicates.shingles(" ".join(text[i : i + 5]))[0] == first)
+    while True:
+        other = " ".join(phrase + words(2))
+        if near_duplicates.shingles(other)[0] == first and node(other) < min(map(node, pair)):
+            break
+    docs = spark.createDataFrame([(1, pair[0]), (2, pair[1]), (3, other)], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(docs).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 1, 3: 3}

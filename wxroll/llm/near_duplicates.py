@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
 from wxroll.llm.components import connected_components
@@ -172,15 +172,17 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").where(similar("set_a", "set_b")).select("a", "b")
 
 
-@F.pandas_udf(StructType([StructField(f"w{i}", LongType()) for i in range(MAP_WORDS)] + [StructField("bits", LongType())]))
+@F.pandas_udf(StructType([StructField(f"w{i}", LongType()) for i in range(MAP_WORDS)] + [StructField("bits", LongType()), StructField("small", ArrayType(LongType()))]))
 def sampled(sets: pd.Series, band: pd.Series) -> pd.DataFrame:
-    """Bit maps of the shingles that every set of a band samples alike, and their numbers of set bits."""
+    """Bit maps of the shingles that every set of a band samples alike, their numbers of set bits, and the whole sets of small bands."""
     maps = np.zeros((len(sets), MAP_WORDS * 64), np.uint8)
     for bits, hashes, number in zip(maps, sets, band):
         values = np.frombuffer(hashes, np.uint64)
         chosen = values[(values & np.uint64(0xFFFFF)) * np.uint64(largest_size(number)) < np.uint64(SAMPLE << 20)]
         bits[(chosen >> np.uint64(32)) % np.uint64(MAP_WORDS * 64)] = 1
-    return pd.DataFrame(np.packbits(maps, axis=1).view(np.int64), columns=[f"w{i}" for i in range(MAP_WORDS)]).assign(bits=maps.sum(axis=1, dtype=np.int64))
+    small = [np.frombuffer(hashes, np.int64) if number < SMALL_BANDS else None for hashes, number in zip(sets, band)]
+    found = pd.DataFrame(np.packbits(maps, axis=1).view(np.int64), columns=[f"w{i}" for i in range(MAP_WORDS)])
+    return found.assign(bits=maps.sum(axis=1, dtype=np.int64), small=pd.Series(small, dtype=object))
 
 
 def unlinked_candidates(shared: DataFrame, found: DataFrame, sizes: DataFrame, sets: DataFrame) -> DataFrame:
@@ -208,6 +210,10 @@ def unlinked_candidates(shared: DataFrame, found: DataFrame, sizes: DataFrame, s
     # Bits of both maps are counted twice in the sum. "either" is long, and the JVM leaves overlong code uncompiled: use it sparingly.
     bits = F.col("l.sample.bits") + F.col("r.sample.bits")
     alike = 100 * bits >= F.when(F.col("l.band") < WHOLE_BANDS, 100 + ALIKE_WHOLE).otherwise(100 + ALIKE) * either
+    # One collision in the map weighs too much for small sets, so these are compared whole.
+    common = F.size(F.array_intersect("l.sample.small", "r.sample.small"))
+    whole = 100 * common >= SIMILAR * (F.col("l.n_shingles") + F.col("r.n_shingles") - common)
+    alike = F.when(F.col("l.band") < SMALL_BANDS, whole).otherwise(alike)
     sized = 100 * F.least("l.n_shingles", "r.n_shingles") >= SIMILAR * F.greatest("l.n_shingles", "r.n_shingles")
     # A pair with several common signatures is met at the smallest one, in the last band that it shares.
     last_band = F.col("l.band") == F.greatest("l.own_band", "r.own_band")
