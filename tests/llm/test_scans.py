@@ -61,6 +61,16 @@ def test_licence_notices(spark):
     assert sorted((r.doc_id, r.paragraph, r.family, r.confirmed) for r in found) == [(1, 1, "Apache-2.0", True), (2, 0, "MIT", True), (6, 0, "GPL", True)]
 
 
+def test_wrapped_and_short_licence_notices(spark):
+    """Made-up documents with notices that are wrapped or lack the word licence."""
+    header = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU\n# General Public License as published by\n# the Free Software Foundation."
+    rows = [(1, f"Tool.\n\n{header}\n\nEnd"), (2, "Available under CC BY-SA 4.0."), (3, "Some words here\nwrapped.\nDistributed under GPL v3")]
+    rows += [(i, f"Plain text number {i} about the public garden and its general work.") for i in range(10, 60)]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(1, 2, "GPL"), (2, 0, "CC-BY-SA"), (3, 2, "GPL")]
+    assert all(r.confirmed for r in found if r.doc_id < 3)
+
+
 def test_every_notice_in_the_documents_is_found(spark):
     docs = spark.read.parquet(f"{scale_dir('odd')}/documents.parquet")
     lines = docs.select(F.explode(F.split("text", "\n")).alias("line")).where("line like 'Licensed %' or line like 'Released under%' or line like 'This work is lic%'")

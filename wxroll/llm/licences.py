@@ -8,6 +8,8 @@ confirms each finding. Everything runs in DataFrame and MLlib operations.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -18,6 +20,8 @@ from wxroll.llm.storage import hash_sample, read_table
 from wxroll.session import materialize
 
 UNKNOWN = "unknown"
+#: Stands between the lines of a wrapped paragraph.
+JOINT = "\x1e"
 #: Usual notices of licence families, as published with the licences.
 NOTICES = {
     "Apache-2.0": (
@@ -35,11 +39,15 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
         "SPDX-License-Identifier: GPL-3.0-or-later",
+        "Distributed under GPL v3.",
+        "Licensed under the GPLv3.",
     ),
     "LGPL": (
         "Licensed under the GNU Lesser General Public License, version 3.",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
         "SPDX-License-Identifier: LGPL-3.0-or-later",
+        "Distributed under LGPL v3.",
+        "Licensed under the LGPLv3.",
     ),
     "BSD": (
         "Released under the BSD 3-Clause License.",
@@ -75,8 +83,20 @@ OTHER_NOTICES = (
     "Released under the old name of the band.",
     "The software is subject to the terms of a separate license.",
 )
-#: Every notice has one of these; paragraphs without any are unknown at once.
-CUES = r"(?i)licen[cs]e|permission is|redistribution|creative commons"
+#: Names and phrases of licences; paragraphs with one of them are no examples of ordinary text.
+NAMED = r"(?i)licen[cs]e|permission is|redistribution|creative commons|\b(?:spdx|gnu|[al]?gpl(?:v?[0-9])?|mpl|bsd|mit|apache|cc[ -]by)\b"
+#: Words of the notices that say nothing about licences by themselves.
+ORDINARY = frozenset(
+    "a an and any are by can charge copy except file following following. for form free general hereby in is it may met not obtaining of or person "
+    "program provided public source subject that the this to under use version with without work you".split()
+)
+#: A paragraph without any other word of the notices has nothing that the classifier could know a licence by.
+CUES = r"(?i)licen[cs]e|(?<![\p{L}\p{N}])(?:[al]?gpl|" + "|".join(
+    sorted({word for texts in NOTICES.values() for text in texts for word in re.findall(r"[a-z]{2,}", text.lower())} - ORDINARY)
+) + r")(?!\p{L}{2})"
+#: The end of a line that goes on in the next one: that begins in lower case or with a number, or the
+#: line is long and ends within a sentence. Marks of comments may stand before the text.
+WRAPPED = r"(?<![^\n]{121})(?<!\n)[ \t\r]*\n[ \t]*(?:[*#/;%]+[ \t]*)?(?:(?=[\p{Ll}\p{Nd}(])|(?<=[^\n.!?:;]\n[ \t*#/;%]{0,9})(?<=[^\n]{40}\n[ \t*#/;%]{0,9})(?=[\p{L}\"]))"
 
 
 def terms(text: Column) -> Column:
@@ -110,7 +130,7 @@ def train(docs: DataFrame, sample_rows: int = 2000) -> LicenceClassifier:
     """
     spark = docs.sparkSession
     background = docs.select(F.substring(F.split_part("text", F.lit("\n"), F.lit(1)), 1, 400).alias("paragraph"))
-    background = background.where("paragraph != ''").where(~F.col("paragraph").rlike(CUES))
+    background = background.where("paragraph != ''").where(~F.col("paragraph").rlike(NAMED))
     background = [row.paragraph for row in hash_sample(background, "paragraph", sample_rows).distinct().orderBy("paragraph").collect()]
     rows = [(text, 0.0, i % 4 == 0) for i, text in enumerate(background)]
     for i, text in enumerate(OTHER_NOTICES):
@@ -131,14 +151,19 @@ def train(docs: DataFrame, sample_rows: int = 2000) -> LicenceClassifier:
 def find_licences(docs: DataFrame, similarity: float = 0.6) -> DataFrame:
     """The paragraphs of documents that state a licence.
 
-    A row holds ``doc_id``, ``paragraph`` (its number from 0), ``family``,
+    A paragraph is a line, or several if the text is wrapped. A row holds
+    ``doc_id``, ``paragraph`` (the number of its first line from 0), ``family``,
     ``probability``, ``similarity`` (the largest share of a known notice's words
     and word pairs that the paragraph has), ``confirmed`` (whether that reaches
     ``similarity``) and ``text``. Null and empty texts have no paragraphs.
     """
     classifier = train(docs)
     lines = docs.select("doc_id", "text").where(F.col("text").rlike(CUES))
-    lines = lines.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text")).where(F.col("text").rlike(CUES))
+    # Wrapped line ends become a mark, so that the lines before a paragraph can still be counted.
+    joined = F.regexp_replace(F.translate("text", JOINT, " "), WRAPPED, JOINT)
+    lines = lines.select("doc_id", F.split(joined, "\n").alias("all")).select("doc_id", "all", F.posexplode("all").alias("place", "text"))
+    before = F.regexp_count(F.array_join(F.slice("all", F.lit(1), F.col("place")), ""), F.lit(JOINT))
+    lines = lines.where(F.col("text").rlike(CUES)).select("doc_id", (F.col("place") + before).alias("paragraph"), F.translate("text", JOINT, " ").alias("text"))
     found = classifier.predict(lines.withColumn("terms", terms(F.col("text")))).where(F.col("family") != UNKNOWN)
     notices = docs.sparkSession.createDataFrame([(family, text) for family, texts in NOTICES.items() for text in texts], "of string, notice string")
     notices = notices.select("of", F.array_distinct(terms(F.col("notice"))).alias("notice")).groupBy("of").agg(F.collect_list("notice").alias("notices"))
