@@ -84,7 +84,7 @@ def temperature_histogram(r: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame
     The not-null conditions on the keys, which joins on them ask for as well,
     let Spark compute the daily and monthly medians from one histogram.
     """
-    known = F.col(TEMP).isNotNull() & F.col("ts").isNotNull()
+    known = F.col(TEMP).isNotNull() & F.to_date("ts").isNotNull()
     for key in (*keys, "year_month"):
         known &= F.col(key).isNotNull()
     return (

@@ -6,8 +6,8 @@ write them to a :class:`~wxroll.plans.store.StatsStore`:
 
 * refresh: per series, recompute every month from its checkpoint month (the
   largest month in the stored calendar) onward; series without a checkpoint
-  are built in full. Statistics are upserted first and the calendar last, so
-  a run that stops half-way is redone completely by the next run.
+  are built in full. All tables change in one update of the store, which the
+  next run completes if this one stops half-way.
 * rebuild: recompute everything and replace all four tables.
 * backfill: recompute every month from an explicit start month.
 
@@ -186,19 +186,19 @@ def monthly_stats_text_export(r: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS)
 # ------------------------------------------------------------------------ jobs
 
 
-def _write_monthly(store: StatsStore, monthly: DataFrame, calendar_rows: DataFrame) -> None:
-    parts = split_monthly(monthly, KEYS)
-    for name in ("temp_stats_monthly", "rain_stats_monthly", "sun_stats_monthly"):
-        store.upsert(name, parts[name], MONTH_KEY)
-    # The calendar carries the checkpoints, so it is written last.
-    store.upsert("calendar", calendar_rows, MONTH_KEY)
+MONTHLY_TABLES = ("temp_stats_monthly", "rain_stats_monthly", "sun_stats_monthly")
+
+
+def monthly_changes(store: StatsStore, monthly: DataFrame, calendar_rows: DataFrame) -> list:
+    """The changes of one store update: statistics first, then the calendar, which carries the checkpoints."""
+    parts = split_monthly(monthly, store.keys) | {"calendar": calendar_rows}
+    return [(name, parts[name], store.month_key) for name in (*MONTHLY_TABLES, "calendar")]
 
 
 def _calendar_after(r: DataFrame, store: StatsStore) -> DataFrame:
-    calendar = store.read("calendar")
-    key = ["station_id", "year_month"]
-    months = calendar_months(r, KEYS)
-    return upsert_calendar(calendar.join(months.select(*key), key, "left_semi"), months, KEYS)
+    months = calendar_months(r, store.keys)
+    stored = store.read("calendar").join(months.select(*store.month_key), list(store.month_key), "left_semi")
+    return upsert_calendar(stored, months, store.keys)
 
 
 def monthly_refresh(
@@ -221,16 +221,16 @@ def monthly_refresh(
     hours only up to the length of each station's last refreshed month: the
     two rules of legacy stores, for reproducing their tables.
     """
-    ckpt = checkpoints(store.read("calendar"), KEYS)
-    selected = since_checkpoint(r, ckpt, KEYS, inclusive)
+    store.recover()
+    keys = store.keys
+    selected = since_checkpoint(r, checkpoints(store.read("calendar"), keys), keys, inclusive)
     day_limit = None
     if last_month_day_limit:
-        day_limit = selected.groupBy(*KEYS).agg(
+        day_limit = selected.groupBy(*keys).agg(
             days_in_month(F.max("year_month")).alias("day_limit")
         )
-    monthly = materialize(monthly_stats(selected, KEYS, th, day_limit).select(*month_columns(KEYS)))
-    calendar_rows = materialize(_calendar_after(r, store))
-    _write_monthly(store, monthly, calendar_rows)
+    monthly = materialize(monthly_stats(selected, keys, th, day_limit).select(*month_columns(keys)))
+    store.update(monthly_changes(store, monthly, materialize(_calendar_after(r, store))))
     return monthly
 
 
@@ -238,18 +238,19 @@ def monthly_backfill(
     r: DataFrame, store: StatsStore, since: int, th: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Recomputes and upserts every station-month from ``since`` (yyyymm) onward."""
+    store.recover()
     selected = r.where(F.col("year_month") >= F.lit(since))
-    monthly = materialize(monthly_stats(selected, KEYS, th).select(*month_columns(KEYS)))
-    calendar_rows = materialize(_calendar_after(r, store))
-    _write_monthly(store, monthly, calendar_rows)
+    monthly = materialize(monthly_stats(selected, store.keys, th).select(*month_columns(store.keys)))
+    store.update(monthly_changes(store, monthly, materialize(_calendar_after(r, store))))
     return monthly
 
 
 def monthly_rebuild(r: DataFrame, store: StatsStore, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Recomputes all history and replaces the calendar and statistics tables."""
-    monthly = materialize(monthly_stats(r, KEYS, th).select(*month_columns(KEYS)))
-    parts = split_monthly(monthly, KEYS)
-    for name in ("temp_stats_monthly", "rain_stats_monthly", "sun_stats_monthly"):
+    store.recover()
+    monthly = materialize(monthly_stats(r, store.keys, th).select(*month_columns(store.keys)))
+    parts = split_monthly(monthly, store.keys)
+    for name in MONTHLY_TABLES:
         store.replace(name, parts[name], reads_self=False)
     store.replace(
         "calendar", parts["calendar"].withColumn("stored_at", F.current_timestamp()), reads_self=False
@@ -336,6 +337,13 @@ def run_monthly_refresh_legacy_rules(spark: SparkSession, folder: str) -> DataFr
     return monthly_refresh(_readings(spark, folder), store, inclusive=False, last_month_day_limit=True)
 
 
+def run_single_series_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The refresh of a store without a station key: all readings form one series with one calendar."""
+    calendar = read_stored_months(spark, table_path(folder, "stored_months"))
+    store = create_store(spark, new_work_dir(spark, "single-series"), calendar=calendar, keys=())
+    return monthly_refresh(_readings(spark, folder), store)
+
+
 def run_monthly_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     store = _store_with_calendar(spark, folder, "monthly-rebuild")
     return monthly_rebuild(_readings(spark, folder), store)
@@ -536,3 +544,11 @@ SELECT station_id, lpad(CAST(year AS VARCHAR), 4, '0') AS year, lpad(CAST(month
        vegetation_days, frost_days, ice_days, max_rain_m, rainy_days, sunshine_hours_m
 FROM monthly"""
 )
+
+# The refresh of a single series in DuckDB SQL: every reading belongs to one station.
+SINGLE_SERIES_REFRESH_SQL = (
+    MONTHLY_STATS_SQL.replace("FROM readings", "FROM (SELECT * REPLACE (0 AS station_id) FROM readings)")
+    + """
+SELECT * EXCLUDE (station_id) FROM monthly
+WHERE year_month >= coalesce((SELECT max(year_month) FROM stored_months), 0)"""
+)
