@@ -7,9 +7,12 @@ become null), all others are kept unchanged with a reason.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wxroll.session import new_work_dir
+from wxroll.sources.csv_readings import read_csv_lines
 from wxroll.sources.readings import COUNTED_READINGS_SQL, clean_readings, quarantine_rows, read_raw_readings
 from wxroll.sources.tables import table_path
 
@@ -34,18 +37,36 @@ def ingest_readings(raw: DataFrame, typed_path: str, quarantine_path: str) -> tu
     row-group statistics on station and time stay tight for later pruning.
     Returns both tables as read back.
     """
-    spark = raw.sparkSession
+    typed = _write_typed(raw, typed_path)
+    quarantine_rows(raw).write.mode("overwrite").parquet(quarantine_path)
+    return typed, raw.sparkSession.read.parquet(quarantine_path)
+
+
+def _write_typed(raw: DataFrame, path: str) -> DataFrame:
     typed = clean_readings(raw).select(*TYPED_COLUMNS)
     (
         typed.sortWithinPartitions("year_month", "station_id", "ts")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("year_month")
-        .parquet(typed_path)
+        .parquet(path)
     )
-    quarantine_rows(raw).write.mode("overwrite").parquet(quarantine_path)
-    typed_back = spark.read.schema(typed.schema).parquet(typed_path).select(*TYPED_COLUMNS)
-    return typed_back, spark.read.parquet(quarantine_path)
+    return raw.sparkSession.read.schema(typed.schema).parquet(path).select(*TYPED_COLUMNS)
+
+
+def ingest_csv(
+    spark: SparkSession, paths: str | Sequence[str], typed_path: str, quarantine_path: str
+) -> tuple[DataFrame, DataFrame]:
+    """Loads exported CSV files into the typed table; rejected lines go to the quarantine.
+
+    The typed table is the one that :func:`ingest_readings` writes. The
+    quarantine keeps rejected lines as they stand, with their file and the
+    reason. Together both hold every data line once.
+    """
+    lines = read_csv_lines(spark, paths)
+    typed = _write_typed(lines.where("reason is null"), typed_path)
+    lines.where("reason is not null").select("file", "line", "reason").write.mode("overwrite").parquet(quarantine_path)
+    return typed, spark.read.parquet(quarantine_path)
 
 
 def run_ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
