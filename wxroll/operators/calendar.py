@@ -52,14 +52,23 @@ def since_checkpoint(
     ``MAX_BROADCAST_SERIES`` series the checkpoints are broadcast, so the
     filter runs inside the scan stage without shuffling readings; beyond that
     the join shuffles and adaptive execution splits skewed series.
+
+    Months before the earliest checkpoint are not read at all, unless a series
+    without a checkpoint has readings there.
     """
     if not keys:
         cutoff = ckpt.agg(F.max("cutoff")).first()[0]
         if cutoff is None:
             return r
-        return r.where(F.col("ts") >= wall_clock(cutoff) if inclusive else F.col("ts") > wall_clock(cutoff))
+        recent = r.where(F.col("year_month") >= cutoff.year * 100 + cutoff.month)
+        return recent.where(F.col("ts") >= wall_clock(cutoff) if inclusive else F.col("ts") > wall_clock(cutoff))
     after = F.col("ts") >= F.col("cutoff") if inclusive else F.col("ts") > F.col("cutoff")
     small = bounded_broadcast(ckpt.select(*keys, "cutoff"), MAX_BROADCAST_SERIES)
+    earliest = ckpt.agg(F.min("checkpoint_year_month")).first()[0]
+    if earliest is not None:
+        older = r.where(F.col("year_month") < earliest).select(*keys)
+        if older.join(small, list(keys), "left_anti").isEmpty():
+            r = r.where(F.col("year_month") >= earliest)
     return (
         r.join(small, list(keys), "left")
         .where(F.col("cutoff").isNull() | after)

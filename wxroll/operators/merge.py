@@ -20,8 +20,3 @@ def upsert_rows(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataF
 def absent_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows whose key is not present in ``stored`` (stored values win)."""
     return rows.join(stored.select(*key).distinct(), list(key), "left_anti")
-
-
-def present_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows whose key is present in ``stored``."""
-    return rows.join(stored.select(*key).distinct(), list(key), "left_semi")

@@ -124,8 +124,14 @@ def daily_measures(
     daily counter), rain_month_max (largest monthly counter), solar_sum (0
     when none), sunny_hours_sum (sum rule), sunny_hours_mean (mean rule).
     """
+    return measures_of_days(hourly_partials(r, keys), temperature_histogram(r, keys), keys, th)
+
+
+def measures_of_days(
+    hours: DataFrame, hist: DataFrame, keys: Sequence[str] = KEYS, th: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """:func:`daily_measures` from hourly partials and the daily temperature histogram."""
     day = [*keys, "year_month", "date"]
-    hours = hourly_partials(r, keys)
     from_hours = hours.groupBy(*day).agg(
         F.sum("rows").alias("rows"),
         F.max("temp_max").alias("temp_max"),
@@ -141,7 +147,7 @@ def daily_measures(
         F.count_if(sunny_by_sum(th)).alias("sunny_hours_sum"),
         F.count_if(sunny_by_mean(th)).alias("sunny_hours_mean"),
     )
-    return from_hours.join(daily_middle_values(temperature_histogram(r, keys), day), day, "left")
+    return from_hours.join(daily_middle_values(hist, day), day, "left")
 
 
 def daily_middle_values(hist: DataFrame, day: Sequence[str]) -> DataFrame:
@@ -183,7 +189,11 @@ def daily_stats(
     sunshine hours use the hourly-sum rule. Columns: keys, year, month, day,
     the seven statistics, and year_month.
     """
-    d = daily_measures(r, keys, th)
+    return stats_of_days(daily_measures(r, keys, th), keys, th)
+
+
+def stats_of_days(d: DataFrame, keys: Sequence[str] = KEYS, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """:func:`daily_stats` from the unrounded daily measures."""
     return d.select(
         *keys,
         F.year("date").alias("year"),
@@ -292,8 +302,18 @@ def monthly_stats(
     of the month up to that day number (legacy stores reused the last
     processed month's length for those two loops).
     """
+    return stats_of_months(daily_measures(r, keys, th), temperature_histogram(r, keys), keys, th, day_limit)
+
+
+def stats_of_months(
+    days: DataFrame,
+    hist: DataFrame,
+    keys: Sequence[str] = KEYS,
+    th: Thresholds = DEFAULT_THRESHOLDS,
+    day_limit: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`monthly_stats` from the unrounded daily measures and the daily temperature histogram."""
     month = [*keys, "year_month"]
-    days = daily_measures(r, keys, th)
     counted_day = F.lit(True)
     if day_limit is not None:
         days = days.join(day_limit.select(*keys, "day_limit"), list(keys), "left")
@@ -321,8 +341,8 @@ def monthly_stats(
         F.sum("temp_n").alias("temp_n"),
         F.sum("temp_sum").alias("temp_sum"),
     )
-    hist = temperature_histogram(r, keys).groupBy(*month).agg(exact_median().alias("med_temp_m"))
-    out = from_days.join(hist, month, "left").withColumns(
+    medians = hist.groupBy(*month).agg(exact_median().alias("med_temp_m"))
+    out = from_days.join(medians, month, "left").withColumns(
         {
             "year": (F.col("year_month") / 100).cast("int"),
             "month": (F.col("year_month") % 100).cast("int"),

@@ -30,11 +30,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wxroll.functions.timeparts import month_start, parse_wall_clock
-from wxroll.operators.rollups import KEYS, daily_stats, month_columns, monthly_stats, split_monthly
+from wxroll.operators.rollups import KEYS, daily_stats, month_columns, monthly_stats
 from wxroll.plans.daily import DAILY_COLUMNS
+from wxroll.plans.monthly import monthly_changes
 from wxroll.plans.reports import hourly_irradiance
-from wxroll.plans.store import MONTH_KEY, StatsStore, read_table, upsert_by_month
-from wxroll.session import bounded_broadcast
+from wxroll.plans.store import StatsStore, read_table, upsert_by_month
+from wxroll.session import bounded_broadcast, materialize
 from wxroll.sources.readings import RAW_READINGS_SCHEMA, clean_readings
 
 # Touched keys of a micro-batch up to this many are broadcast to the landed rows.
@@ -211,20 +212,16 @@ def streaming_monthly_refresh(
 ) -> StreamingQuery:
     """Runs the monthly refresh per micro-batch for every station-month the batch touches.
 
-    Each touched station-month is recomputed from all its landed readings;
-    statistics are upserted first and the calendar last.
+    Each touched station-month is recomputed from all its landed readings; all
+    tables change in one update of the store.
     """
     paths = _Paths(work_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         landed = _land(batch, batch_id, paths.landing)
         rows = _touched_rows(spark, paths.landing, landed)
-        monthly = monthly_stats(rows, KEYS).select(*month_columns(KEYS))
-        parts = split_monthly(monthly, KEYS)
-        for name in ("temp_stats_monthly", "rain_stats_monthly", "sun_stats_monthly"):
-            store.upsert(name, parts[name], MONTH_KEY)
-        calendar = parts["calendar"].withColumn("stored_at", F.current_timestamp())
-        store.upsert("calendar", calendar, MONTH_KEY)
+        monthly = materialize(monthly_stats(rows, KEYS).select(*month_columns(KEYS)))
+        store.update(monthly_changes(store, monthly, monthly.withColumn("stored_at", F.current_timestamp())))
 
     return _start(readings_stream(spark, source, max_files_per_trigger), handle, paths.checkpoint, available_now)
 
