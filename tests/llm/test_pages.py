@@ -24,6 +24,8 @@ PROSE = "A long sentence, with commas, that goes on for quite a while before it
         (f"<div class='sidebar-layout'><article><p>{PROSE}</p></article></div><div id=comments><p>{PROSE * 4}</p></div>", PROSE),
         (f"<div class=overlay><main><p>{PROSE}</p></main></div><div class=cookies><p>{PROSE * 4}</p></div>", PROSE),
         (f"<div><p>{PROSE}</p></div><div id=comments><article class=comment><p>{PROSE * 4}</p></article></div>", PROSE),
+        (f"<article><div class='elementor-widget elementor-widget-text-editor'><div class=elementor-widget-container><p>{PROSE}</p></div></div></article>", PROSE),
+        (f"<article><p>{PROSE}</p><div class=side-by-side><p>{PROSE}</p></div><div class=widget><p>{PROSE}</p></div></article>", f"{PROSE}\n\n{PROSE}"),
         ("<ul><li><a href=x>one</a><li><a href=y>two</a></ul>", "one\n\ntwo"),
     ],
 )

@@ -29,6 +29,15 @@ def test_changed_numbers_names_and_units(spark):
     assert {r.doc_id for r in kept} == {2, 3, 4, 5}
 
 
+def test_names_at_the_start_of_sentences(spark):
+    """A made-up school problem with three names, each at the start of a sentence."""
+    text = "{0} has 5 apples. {1} has 7 apples. {2} has twice as many apples as {1}. How many apples do they have in all, and who has the most of them?"
+    items = spark.createDataFrame([(1, text.format("Anna", "Omar", "Paul"))], "item_id long, text string")
+    rows = [(1, text.format("Lena", "Ruth", "Igor")), (2, "Read this: " + text.format("Anna", "Omar", "Paul")), (3, "Lena has a red apple. Ruth has many of them, and they have the most.")]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert sorted(r.doc_id for r in found) == [1, 2]
+
+
 def test_items_beside_their_variants(spark):
     """Made-up worksheets: a question stands in them with its own numbers and with others."""
     others = [QUESTION.replace("9:30", f"{n}:10").replace("120", str(n * 7)).replace("15", str(n)).replace("Anna", name) for n, name in ((3, "Omar"), (4, "Lena"))]
@@ -65,9 +74,12 @@ def test_wrapped_and_short_licence_notices(spark):
     """Made-up documents with notices that are wrapped or lack the word licence."""
     header = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU\n# General Public License as published by\n# the Free Software Foundation."
     rows = [(1, f"Tool.\n\n{header}\n\nEnd"), (2, "Available under CC BY-SA 4.0."), (3, "Some words here\nwrapped.\nDistributed under GPL v3")]
+    wide = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the\nFree Software Foundation."
+    rows += [(4, f"Tool.\n{wide}")]
     rows += [(i, f"Plain text number {i} about the public garden and its general work.") for i in range(10, 60)]
     found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(1, 2, "GPL"), (2, 0, "CC-BY-SA"), (3, 2, "GPL")]
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(1, 2, "GPL"), (2, 0, "CC-BY-SA"), (3, 2, "GPL"), (4, 1, "GPL")]
+    assert next(r.text for r in found if r.doc_id == 4) == wide.replace("\n", " ")
     assert all(r.confirmed for r in found if r.doc_id < 3)
 
 

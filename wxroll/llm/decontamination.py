@@ -35,7 +35,8 @@ def mark_slots(text: Column) -> Column:
     """A text with a mark before each number, name and unit."""
     plain = F.translate(F.coalesce(text, F.lit("")), NUMBER + NAME + UNIT, "   ")
     joined = F.regexp_replace(plain, r"(?<=[0-9])[.,:/](?=[0-9])", "_")
-    names = F.regexp_replace(joined, r"(?<=[\p{Ll}0-9,] )(?=\p{Lu}\p{Ll})", NAME)
+    # Capitals at the start of sentences count too: an ordinary word there is a slot that keeps its value.
+    names = F.regexp_replace(joined, r"(?<![\p{L}\p{M}\p{Nd}_])(?=\p{Lu}\p{Ll})", NAME)
     units = F.regexp_replace(names, rf"(?<=[0-9]|[0-9] )(?=(?:{UNITS})\b)", f" {UNIT}")
     return F.regexp_replace(units, r"[0-9][0-9_]*", rf" {NUMBER}$0")
 
@@ -74,10 +75,8 @@ def verbatim(text: Column) -> Column:
 
 def whole_runs(items: DataFrame) -> DataFrame:
     """Items as one run of their own ``length``: ``exact``, and as templates if they have enough plain words."""
-    # A capital marks a name only after another word, so an item's first word has two forms.
-    inside, rest = mark_slots(F.concat(F.lit("a "), "text")), lambda x: F.slice(x, F.lit(2), F.size(x))
-    forms = [(True, verbatim(F.col("text")), verbatim(F.col("text")))]
-    forms += [(False, words(mark_slots(F.col("text"))), template(mark_slots(F.col("text")))), (False, rest(words(inside)), rest(template(inside)))]
+    marked = mark_slots(F.col("text"))
+    forms = [(True, verbatim(F.col("text")), verbatim(F.col("text"))), (False, words(marked), template(marked))]
     forms = F.array(*(F.struct(F.lit(exact).alias("exact"), run.alias("run"), hashed.alias("hashed")) for exact, run, hashed in forms))
     runs = items.select("item_id", F.inline(forms)).where((F.size("run") > 0) & (F.col("exact") | has_plain_words(F.col("run"))))
     return runs.select("item_id", F.xxhash64("exact", "hashed").alias("hash"), "exact", "run", F.size("hashed").alias("length"))

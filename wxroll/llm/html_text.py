@@ -33,8 +33,10 @@ SKIPPED_ROLES = frozenset("alert alertdialog banner complementary contentinfo di
 #: Words of class names and ids that mark adverts, notices, menus, sidebars and comments.
 MARKS = re.compile(
     r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|adsense|advert\w*|sponsor\w*|promo\w*|banner|popup|modal|overlay|cookies?|consent|gdpr|notices?|notification|"
-    r"newsletter|subscri\w+|signup|login|paywall|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|sidebar|side|widget|masthead|"
-    r"footer|related|recommend\w*|share|sharing|social|comments?|commentlist|disqus|replies|respond|toolbar|skip)(?=$|[\s_-])",
+    r"newsletter|subscri\w+|signup|login|paywall|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|sidebar|masthead|"
+    r"footer|related|recommend\w*|share|sharing|social|comments?|commentlist|disqus|replies|respond|toolbar|skip)(?=$|[\s_-])"
+    # These are common parts of other names, such as those of page builders, so only whole names count.
+    r"|(?:^|\s)(?:side|widgets?|widget[_-]area)(?=$|\s)",
     re.IGNORECASE,
 )
 #: Those of them that mark text by others or about other things, however long it is.

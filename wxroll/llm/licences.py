@@ -95,8 +95,13 @@ CUES = r"(?i)licen[cs]e|(?<![\p{L}\p{N}])(?:[al]?gpl|" + "|".join(
     sorted({word for texts in NOTICES.values() for text in texts for word in re.findall(r"[a-z]{2,}", text.lower())} - ORDINARY)
 ) + r")(?!\p{L}{2})"
 #: The end of a line that goes on in the next one: that begins in lower case or with a number, or the
-#: line is long and ends within a sentence. Marks of comments may stand before the text.
-WRAPPED = r"(?<![^\n]{121})(?<!\n)[ \t\r]*\n[ \t]*(?:[*#/;%]+[ \t]*)?(?:(?=[\p{Ll}\p{Nd}(])|(?<=[^\n.!?:;]\n[ \t*#/;%]{0,9})(?<=[^\n]{40}\n[ \t*#/;%]{0,9})(?=[\p{L}\"]))"
+#: line is long and ends within a sentence. Marks of comments may stand before the text. The pattern begins
+#: with the line feed, so that other places are passed over at once; lines of over 200 characters are
+#: paragraphs by themselves.
+WRAPPED = (
+    r"[ \t\r]*+\n(?<!(?:\n|^)[ \t\r]{0,9}\n)(?<![^\n]{201}\n)[ \t]*(?:[*#/;%]+[ \t]*)?(?:(?=[\p{Ll}\p{Nd}(])"
+    r"|(?<=[^\n.!?:;]\n[ \t*#/;%]{0,9})(?<=[^\n]{40}\n[ \t*#/;%]{0,9})(?=[\p{L}\"]))"
+)
 
 
 def terms(text: Column) -> Column:

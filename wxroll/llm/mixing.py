@@ -95,6 +95,12 @@ def plan_mix(docs: DataFrame, schedules: DataFrame, share: float = 1.5, most: fl
     return planned.select(*names, "source_size", F.coalesce("target", F.lit(0.0)).alias("target"), "taken", "place", "schedule")
 
 
+def training_position(turn: Column) -> Column:
+    """When the training run takes a planned document for the given time (counted from 0)."""
+    start = (turn * F.col("source_size") + F.col("place")) / F.col("target")
+    return position(start, F.col("schedule"))
+
+
 def mixed_documents(planned: DataFrame) -> DataFrame:
     """The training sequence of a plan that has the ``text``: one row for each time a document is taken.
 
@@ -104,9 +110,8 @@ def mixed_documents(planned: DataFrame) -> DataFrame:
     turns = F.ceil(F.try_divide(F.col("taken"), F.col("size")))
     rows = planned.where("taken > 0").withColumn("turn", F.explode(F.sequence(F.lit(0), turns.cast("int") - 1)))
     words = F.least(F.col("taken") - F.col("turn") * F.col("size"), F.col("size"))
-    start = (F.col("turn") * F.col("source_size") + F.col("place")) / F.col("target")
     cut = F.array_join(F.slice(F.split("text", WORD_END), F.lit(1), words.cast("int")), "")
-    rows = rows.withColumns({"text": F.when(words == F.col("size"), F.col("text")).otherwise(cut), "position": position(start, F.col("schedule"))})
+    rows = rows.withColumns({"text": F.when(words == F.col("size"), F.col("text")).otherwise(cut), "position": training_position(F.col("turn"))})
     return rows.drop("place", "schedule", "turn").orderBy("position", "doc_id")
 
 
@@ -123,7 +128,11 @@ def alternating_schedules(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.
 
 
 def run_mixing(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document of ``folder`` the mix of all sources takes."""
+    """How many words of each document of ``folder`` the mix of all sources takes, in training order.
+
+    ``position`` (0 to 1) says when a document is first taken; those left out come first, without one.
+    """
     docs = with_word_count(read_table(spark, folder, "documents")).select("doc_id", "source", "size")
     planned = plan_mix(materialize(docs), alternating_schedules(docs))
-    return planned.select("doc_id", "size", "source_size", "target", "taken")
+    ordered = planned.withColumn("position", F.when(F.col("taken") > 0, training_position(F.lit(0)))).orderBy("position", "doc_id")
+    return ordered.select("doc_id", "size", "source_size", "target", "taken", "position")

@@ -48,10 +48,10 @@ FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
 
 
 class WordHashes(dict):
-    """Hashes of words, each computed once while it is known."""
+    """Hashes of words, each computed once while it is known; tasks forget them at their end, as workers serve other stages."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 300_000:
+        if len(self) > 100_000:
             self.clear()
         self[word] = value = xxh3_64_intdigest(word)
         return value
@@ -133,6 +133,7 @@ def describe(docs: DataFrame) -> DataFrame:
                 node = signed(np.array([xxh3_64_intdigest(x.tobytes()) for x in sets], np.uint64))
                 found = [[{"band": b, "looked_up": n, "signatures": signed(s)} for b, n, s in signatures(x)] if len(x) else [] for x in sets]
                 yield pd.DataFrame({"doc_id": part["doc_id"], "key": part["key"], "n_shingles": [len(x) for x in sets], "node": node, "bands": found})
+        word_hashes.clear()
 
     ids = docs.select(F.col("doc_id").cast("string").alias("doc_id"), row_key().alias("key"), "text")
     schema = "doc_id string, key string, n_shingles long, node long, bands array<struct<band: int, looked_up: int, signatures: array<long>>>"
@@ -147,6 +148,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
             for k in range(0, len(batch), 500):
                 sets = [shingles(text).tobytes() for text in batch["text"].iloc[k : k + 500]]
                 yield pd.DataFrame({"node": signed(np.array(list(map(xxh3_64_intdigest, sets)), np.uint64)), "hashes": sets})
+        word_hashes.clear()
 
     return docs.select("text").mapInPandas(rows, "node long, hashes binary")
 

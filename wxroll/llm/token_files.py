@@ -38,7 +38,7 @@ from wxroll.session import new_work_dir
 MAGIC, UNORDERED = b"TOKF0001", b"TOKF0002"
 HEADER = struct.Struct("<8s5q")
 #: Most words kept with their ids by each Python worker; beyond that the later half is forgotten.
-MAX_WORDS = 500_000
+MAX_WORDS = 120_000
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 
 
