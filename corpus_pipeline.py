@@ -34,8 +34,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes the sources by their weights, in training order; documents may repeat or be cut."""
-    planned = mixing.plan_mix(mixing.with_word_count(docs), mixing.alternating_schedules(docs))
-    return mixing.mixed_documents(planned).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    own = ("doc_id", "source", "text")
+    # Other columns travel packed, so that they may have any name.
+    others = F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in own]).alias("_others")
+    planned = mixing.plan_mix(mixing.with_word_count(docs.select(*own, others)), mixing.alternating_schedules(docs))
+    length = {"n_chars": F.char_length("text").cast("long")}
+    return mixing.mixed_documents(planned).select([F.col(c) if c in own else length.get(c, F.col("_others").getField(c)).alias(c) for c in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
