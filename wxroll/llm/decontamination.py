@@ -36,8 +36,8 @@ def mark_slots(text: Column) -> Column:
     plain = F.translate(F.coalesce(text, F.lit("")), NUMBER + NAME + UNIT, "   ")
     joined = F.regexp_replace(plain, r"(?<=[0-9])[.,:/](?=[0-9])", "_")
     # Capitals at the start of sentences count too: an ordinary word there is a slot that keeps its value.
-    names = F.regexp_replace(joined, r"(?<![\p{L}\p{M}\p{Nd}_])(?=\p{Lu}\p{Ll})", NAME)
-    units = F.regexp_replace(names, rf"(?<=[0-9]|[0-9] )(?=(?:{UNITS})\b)", f" {UNIT}")
+    names = F.regexp_replace(joined, r"\p{Lu}(?=\p{Ll})(?<![\p{L}\p{M}\p{Nd}_]\p{Lu})", rf"{NAME}$0")
+    units = F.regexp_replace(names, rf"[0-9] ?(?=(?:{UNITS})\b)", f"$0 {UNIT}")
     return F.regexp_replace(units, r"[0-9][0-9_]*", rf" {NUMBER}$0")
 
 
