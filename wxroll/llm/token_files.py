@@ -38,7 +38,7 @@ from wxroll.session import new_work_dir
 MAGIC, UNORDERED = b"TOKF0001", b"TOKF0002"
 HEADER = struct.Struct("<8s5q")
 #: Most words kept with their ids by each Python worker; beyond that the later half is forgotten.
-MAX_WORDS = 120_000
+MAX_WORDS = 500_000
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 
 
@@ -111,7 +111,8 @@ class WordEncoder:
     the ids of a text are those of its parts between such places, in order.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, max_words: int = MAX_WORDS):
+        self.max_words = max_words
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -140,8 +141,8 @@ class WordEncoder:
             if any(token in text for token in self.added):
                 yield self._library([text])[0]
                 continue
-            if len(self.ids) > MAX_WORDS:
-                self.ids = dict(islice(self.ids.items(), MAX_WORDS // 2))  # common words came first
+            if len(self.ids) > self.max_words:
+                self.ids = dict(islice(self.ids.items(), self.max_words // 2))  # common words came first
             words = self._split(text)
             new = list({word for word in words if word not in self.ids})
             self.ids.update(zip(new, self._library(new)))
@@ -149,9 +150,9 @@ class WordEncoder:
 
 
 @lru_cache(2)
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, max_words: int = MAX_WORDS) -> WordEncoder:
     """The encoder of a tokenizer file, kept by each Python worker."""
-    return WordEncoder(path)
+    return WordEncoder(path, max_words)
 
 
 def pack_file(doc_ids: list[int | None], texts: list[bytes], width: int) -> bytes:
@@ -190,7 +191,13 @@ def unpack_file(data: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray]:
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, file_ids: int = 8_000_000, order: str | None = None
+    docs: DataFrame,
+    folder: str,
+    tokenizer_path: str,
+    end_id: int,
+    file_ids: int = 8_000_000,
+    order: str | None = None,
+    max_words: int = MAX_WORDS,
 ) -> None:
     """Encodes the whole ``text`` of every row and writes token id files in ascending order of the column ``order``.
 
@@ -199,13 +206,14 @@ def write_token_files(
     ``doc_id`` come first, repeated ones follow each other. A
     file takes up to about ``file_ids`` ids, or one longer document. The table
     ``folder/manifest`` names the files of successful tasks in order, so files
-    left by lost or repeated tasks are never read.
+    left by lost or repeated tasks are never read. Workers keep the ids of up to
+    ``max_words`` words: fewer take less memory and more time.
     """
 
     ship_package(docs.sparkSession)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, part, number = encoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encode, part, number = encoder(tokenizer_path, max_words), TaskContext.get().partitionId(), 0
         end = np.array([end_id], encode.dtype).tobytes()
         ids, texts, size = [], [], 0
 
