@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Writes the token ids of the corpus, in the order in which ``docs`` was written, and returns each document's place in the files."""
     files, tokenizer = new_work_dir(spark, "corpus-tokens"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    token_files.write_token_files(docs.withColumn("_written", written_order()), files, tokenizer, end_id=2, order="_written")
+    token_files.write_token_files(docs.withColumn("_written", written_order()), files, tokenizer, end_id=2, order="_written", max_words=120_000)
     return token_files.describe_token_files(spark, files)
 
 
