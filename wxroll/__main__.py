@@ -30,6 +30,11 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--typed", required=True)
     ingest.add_argument("--quarantine", required=True)
 
+    exported = sub.add_parser("ingest-csv", help="typed readings from exported CSV files, plus rejected lines")
+    exported.add_argument("--files", required=True, help="a folder or glob of CSV files with header lines")
+    exported.add_argument("--typed", required=True)
+    exported.add_argument("--quarantine", required=True)
+
     def with_store(name, help_text):
         q = sub.add_parser(name, help=help_text)
         q.add_argument("--readings", required=True)
@@ -40,6 +45,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh = with_store("monthly-refresh", "recompute months from each station's checkpoint onward")
     refresh.add_argument("--strict-cutoff", action="store_true", help="only readings after the checkpoint instant")
     refresh.add_argument("--last-month-day-limit", action="store_true", help="legacy day limit for rain and sun")
+    with_store("nightly-update", "recompute every month and day that late or new readings touched")
+    with_store("daily-relabel", "move stored days that were numbered 1..n to their true dates")
     with_store("monthly-rebuild", "recompute all history and replace the monthly tables")
     backfill = with_store("monthly-backfill", "recompute every month from --since onward")
     backfill.add_argument("--since", type=int, required=True, help="yyyymm")
@@ -60,12 +67,15 @@ def main(argv: list[str] | None = None) -> int:
         spark.conf.set("spark.checkpoint.dir", args.checkpoint_dir)
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
 
-    from wxroll.plans import daily, ingest, monthly
+    from wxroll.plans import daily, ingest, monthly, nightly, relabel
     from wxroll.plans.store import StatsStore
     from wxroll.sources import read_raw_readings, read_readings, read_stations, read_typed_readings
 
-    if args.job == "ingest":
-        typed, quarantined = ingest.ingest_readings(read_raw_readings(spark, args.raw), args.typed, args.quarantine)
+    if args.job in ("ingest", "ingest-csv"):
+        if args.job == "ingest":
+            typed, quarantined = ingest.ingest_readings(read_raw_readings(spark, args.raw), args.typed, args.quarantine)
+        else:
+            typed, quarantined = ingest.ingest_csv(spark, args.files, args.typed, args.quarantine)
         print(f"typed rows: {typed.count()}, quarantined rows: {quarantined.count()}")
         return 0
 
@@ -75,6 +85,10 @@ def main(argv: list[str] | None = None) -> int:
         out = monthly.monthly_refresh(
             r, store, inclusive=not args.strict_cutoff, last_month_day_limit=args.last_month_day_limit
         )
+    elif args.job == "nightly-update":
+        out = nightly.nightly_update(r, store)
+    elif args.job == "daily-relabel":
+        out = relabel.stored_daily_relabel(r, store).where("status = 'moved'")
     elif args.job == "monthly-rebuild":
         out = monthly.monthly_rebuild(r, store)
     elif args.job == "monthly-backfill":
