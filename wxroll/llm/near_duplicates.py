@@ -193,7 +193,7 @@ def unlinked_candidates(shared: DataFrame, found: DataFrame, sizes: DataFrame, s
     Larger sets must agree in several partitions, so each set can leave out its most
     frequent signatures but for one: the rarest common one of such a pair is never among them.
     """
-    placed = shared.drop("first").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = shared.drop("central").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("holders"))
     placed = placed.join(mixed.where("low < high").select("signature", "holders"), "signature")
     frequent = F.row_number().over(Window.partitionBy("node", "band").orderBy(F.desc("holders"), "signature"))
@@ -239,8 +239,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     one document of each group, which has the smallest id.
 
     Documents with equal sets are one node of the graph. Every signature first
-    ties its nodes to one of them, which finds groups of copies with few
-    comparisons. Then only nodes that share a signature but are not yet in one
+    ties its nodes to the most typical of them, which finds groups of copies with
+    few comparisons. Then only nodes that share a signature but are not yet in one
     component are compared with each other. Documents without words are linked
     with nothing. Repeated rows stay; a null ``doc_id`` takes part but gives no
     component id unless all documents of the group have none.
@@ -250,16 +250,21 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     filled = described.where("n_shingles > 0")
     entries = filled.select("node", F.explode("bands").alias("x")).select("node", "x.*")
     looked_up = entries.select("node", "band", F.explode(F.slice("signatures", F.lit(1), F.col("looked_up"))).alias("signature"))
-    common = looked_up.groupBy("signature").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    common = materialize(common.drop("last"))
-    shared = materialize(looked_up.join(bounded_broadcast(common, SMALL_TABLE), "signature").distinct())
+    common = looked_up.groupBy("signature").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("holders"))
+    common = materialize(common.where("first < last").select("signature", "holders"))
+    shared = looked_up.join(bounded_broadcast(common, SMALL_TABLE), "signature").distinct()
+    # The set with the most frequent signatures is closest to what its group has in common.
+    central = F.sum("holders").over(Window.partitionBy("node", "band"))
+    shared = materialize(shared.select("node", "band", "signature", F.struct(central.alias("weight"), "node").alias("central")))
+    leaders = materialize(shared.groupBy("signature").agg(F.max("central")["node"].alias("leader")))
 
     owners = described.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("key").alias("_key"))
     owners = bounded_broadcast(materialize(owners.select("_key")), SMALL_TABLE)
     sets = materialize(shingle_sets(docs.withColumn("_key", row_key()).join(owners, "_key", "left_semi")).dropDuplicates(["node"]))
 
-    ties = shared.where("node != first").groupBy(F.col("node").alias("a"), F.col("first").alias("b"))
-    ties = ties.agg(F.count("*").alias("n"), F.min("band").alias("band")).where((F.col("n") >= AGREEING) | (F.col("band") < SMALL_BANDS))
+    led = shared.join(bounded_broadcast(leaders, SMALL_TABLE), "signature").where("node != leader")
+    ties = led.groupBy(F.col("node").alias("a"), F.col("leader").alias("b")).agg(F.count("*").alias("n"), F.min("band").alias("band"))
+    ties = ties.where((F.col("n") >= AGREEING) | (F.col("band") < SMALL_BANDS))
     links = materialize(linked(ties.select("a", "b"), sets))
     found = materialize(connected_components(links))
     sizes = filled.select("node", "n_shingles", F.col("bands")[0]["band"].alias("own_band")).distinct()
