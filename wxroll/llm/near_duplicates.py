@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache, reduce
-from operator import add
+from operator import add, or_
 
 import numpy as np
 import pandas as pd
@@ -153,6 +153,17 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(rows, "node long, hashes binary")
 
 
+def one_set_per_node(docs: DataFrame, described: DataFrame) -> DataFrame:
+    """The shingle sets of the nodes in ``described``, each from one document; only texts of repeated rows are shuffled."""
+    rows = described.groupBy("node", "key").agg((F.count("*") > 1).alias("repeated"))
+    owners = materialize(rows.groupBy("node").agg(F.min(F.struct("key", "repeated")).alias("owner")).select(F.col("owner.key").alias("_key"), "owner.repeated"))
+    keyed, repeated = docs.select("text", row_key().alias("_key")), owners.where("repeated")
+    sets = shingle_sets(keyed.join(bounded_broadcast(owners.where("not repeated"), SMALL_TABLE), "_key", "left_semi"))
+    if repeated.isEmpty():
+        return sets
+    return sets.unionAll(shingle_sets(keyed.join(bounded_broadcast(repeated, SMALL_TABLE), "_key", "left_semi").dropDuplicates(["_key"])))
+
+
 def sets_of(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """The sets of these nodes; only numbers of nodes are sent around to find them."""
     return sets.join(bounded_broadcast(nodes.toDF("node").distinct(), SMALL_TABLE), "node", "left_semi")
@@ -193,6 +204,7 @@ def unlinked_candidates(shared: DataFrame, found: DataFrame, sizes: DataFrame, s
     Larger sets must agree in several partitions, so each set can leave out its most
     frequent signatures but for one: the rarest common one of such a pair is never among them.
     """
+    words = [f"w{i}" for i in range(MAP_WORDS)]
     placed = shared.drop("central").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("holders"))
     placed = placed.join(mixed.where("low < high").select("signature", "holders"), "signature")
@@ -201,26 +213,31 @@ def unlinked_candidates(shared: DataFrame, found: DataFrame, sizes: DataFrame, s
     held = placed.groupBy("node", "band").agg(F.sort_array(F.collect_set("signature")).alias("held"), F.min("component").alias("component"))
     held = materialize(held.join(sizes, "node"))
     samples = held.join(sets_of(held.select("node"), sets), "node").withColumn("sample", sampled("hashes", "band"))
-    samples = materialize(samples.drop("hashes"))
+    # Plain columns that are never null keep the code of the join below short: the JVM leaves overlong code uncompiled.
+    numbers = [F.coalesce(F.col("sample")[name], F.lit(0)).cast("long").alias(name) for name in (*words, "bits")]
+    samples = materialize(samples.select("*", *numbers, "sample.small").drop("hashes", "sample"))
     apart = samples.select("*", F.posexplode("held").alias("place", "signature"))
     apart = apart.withColumn("smaller", F.slice("held", F.lit(1), F.col("place"))).drop("held", "place")
     # The rows are few but meet often: a fixed number of partitions keeps all cores busy.
     apart = apart.repartition(int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions")), "signature")
 
     left, right = apart.alias("l"), apart.alias("r")
-    either = reduce(add, (F.bit_count(F.col(f"l.sample.w{i}").bitwiseOR(F.col(f"r.sample.w{i}"))) for i in range(MAP_WORDS)))
-    # Bits of both maps are counted twice in the sum. "either" is long, and the JVM leaves overlong code uncompiled: use it sparingly.
-    bits = F.col("l.sample.bits") + F.col("r.sample.bits")
+    either = reduce(add, (F.bit_count(F.col(f"l.{w}").bitwiseOR(F.col(f"r.{w}"))) for w in words))
+    # Bits of both maps are counted twice in the sum.
+    bits = F.col("l.bits") + F.col("r.bits")
     alike = 100 * bits >= F.when(F.col("l.band") < WHOLE_BANDS, 100 + ALIKE_WHOLE).otherwise(100 + ALIKE) * either
     # One collision in the map weighs too much for small sets, so these are compared whole.
-    common = F.size(F.array_intersect("l.sample.small", "r.sample.small"))
+    common = F.size(F.array_intersect("l.small", "r.small"))
     whole = 100 * common >= SIMILAR * (F.col("l.n_shingles") + F.col("r.n_shingles") - common)
     alike = F.when(F.col("l.band") < SMALL_BANDS, whole).otherwise(alike)
     sized = 100 * F.least("l.n_shingles", "r.n_shingles") >= SIMILAR * F.greatest("l.n_shingles", "r.n_shingles")
     # A pair with several common signatures is met at the smallest one, in the last band that it shares.
-    last_band = F.col("l.band") == F.greatest("l.own_band", "r.own_band")
+    # Both sides use the same columns, so that Spark shuffles them once.
+    last_band = F.greatest("l.band", "r.band") == F.greatest("l.own_band", "r.own_band")
     smallest = ~F.arrays_overlap("l.smaller", "r.smaller")
-    met = (F.col("l.signature") == F.col("r.signature")) & (F.col("l.component") < F.col("r.component")) & last_band & sized & alike & smallest
+    # Most repeated meetings show in the first signatures, which are quick to look up.
+    met_before = reduce(or_, (F.coalesce(F.array_contains("r.smaller", F.get("l.smaller", F.lit(i))), F.lit(False)) for i in range(3)))
+    met = (F.col("l.signature") == F.col("r.signature")) & (F.col("l.component") < F.col("r.component")) & last_band & sized & ~met_before & alike & smallest
     return left.join(right, met).select(F.col("l.node").alias("a"), F.col("r.node").alias("b"), (bits / either).alias("alike"))
 
 
@@ -258,9 +275,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shared = materialize(shared.select("node", "band", "signature", F.struct(central.alias("weight"), "node").alias("central")))
     leaders = materialize(shared.groupBy("signature").agg(F.max("central")["node"].alias("leader")))
 
-    owners = described.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("key").alias("_key"))
-    owners = bounded_broadcast(materialize(owners.select("_key")), SMALL_TABLE)
-    sets = materialize(shingle_sets(docs.withColumn("_key", row_key()).join(owners, "_key", "left_semi")).dropDuplicates(["node"]))
+    sets = materialize(one_set_per_node(docs, described.join(shared.select("node").distinct(), "node", "left_semi")))
 
     led = shared.join(bounded_broadcast(leaders, SMALL_TABLE), "signature").where("node != leader")
     ties = led.groupBy(F.col("node").alias("a"), F.col("leader").alias("b")).agg(F.count("*").alias("n"), F.min("band").alias("band"))
