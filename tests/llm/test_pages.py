@@ -1,6 +1,8 @@
 import hashlib
+import struct
 
 import pytest
+import zstandard
 
 from tests.conftest import scale_dir
 from wxroll.llm import html_text, warc
@@ -79,6 +81,24 @@ def test_damaged_records_are_refused():
         list(warc.read_frames(b"\x28\xb5\x2f\xfd\x04"))
 
 
+def test_archives_of_other_programs(spark, tmp_path):
+    """Made-up records as crawlers write them: an older version, other ids, no payload digest, a compressed dictionary."""
+    rows = [("warcinfo", "application/warc-fields", b"software: made-up\r\n"), ("response", "application/http; msgtype=response", b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>Hi")]
+    records = []
+    for number, (kind, content, block) in enumerate(rows):
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{number}>\r\nWARC-Date: 2020-01-01T00:00:00Z\r\nContent-Type: {content}\r\nContent-Length: {len(block)}\r\n\r\n"
+        records.append(head.encode() + block + b"\r\n\r\n")
+    known = zstandard.train_dictionary(4096, [records[i % 2] + hashlib.sha256(b"%d" % i).hexdigest().encode() * 3 for i in range(2000)])
+    packed = zstandard.ZstdCompressor().compress(known.as_bytes())
+    encoder = zstandard.ZstdCompressor(dict_data=known)
+    for content in (packed, known.as_bytes()):
+        data = struct.pack("<II", warc.DICTIONARY_MAGIC, len(content)) + content + b"".join(map(encoder.compress, records))
+        (tmp_path / "crawl.warc.zst").write_bytes(data)
+        found = warc.read_archive_files(spark, f"file://{tmp_path}/crawl.warc.zst").orderBy("record_id").collect()
+        assert [(r["record_id"], r["page_id"], r["payload"]) for r in found] == [("<urn:uuid:0>", None, rows[0][2]), ("<urn:uuid:1>", None, b"<p>Hi")]
+        assert found[1]["payload_digest"] == warc.digest(b"<p>Hi")
+
+
 def test_no_pages(spark, tmp_path):
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"file://{tmp_path}/w")
     assert warc.read_archives(spark, f"file://{tmp_path}/w").count() == 0

@@ -1,13 +1,15 @@
 """Web archives (WARC) in Zstandard files with a shared dictionary: writer and validating reader.
 
 An archive starts with a skippable frame that holds the compression dictionary.
-Each record follows as one frame, so any record can be read by itself.
+Each record follows as one frame, so any record can be read by itself. The reader
+also takes archives of other programs, whose dictionary may be compressed.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -22,7 +24,9 @@ from wxroll.llm.storage import hash_sample, read_table, ship_package, write_file
 from wxroll.session import new_work_dir
 
 DICTIONARY_MAGIC = 0x184D2A5D
+FRAME_MAGIC = b"\x28\xb5\x2f\xfd"
 VERSION = "WARC/1.1"
+READABLE_VERSIONS = ("WARC/1.0", VERSION)
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CHUNK = 1 << 16
 
@@ -52,29 +56,36 @@ def pack_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
 
 
 def unpack_record(data: bytes) -> dict:
-    """The fields and payload of a record; raises ValueError where headers, lengths or the digest are wrong."""
+    """The fields and payload of a record; raises ValueError where headers, lengths or the digest are wrong.
+
+    Only ids that ``pack_record`` wrote give a ``page_id``. The payload is what follows
+    the HTTP header, or the whole block of a record without one.
+    """
     head, found, rest = data.partition(b"\r\n\r\n")
     version, *lines = head.decode().split("\r\n")
     fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     needed = {"warc-type", "warc-record-id", "warc-date", "content-length"}
-    if not found or version != VERSION or not needed <= fields.keys():
+    if not found or version not in READABLE_VERSIONS or not needed <= fields.keys():
         raise ValueError("record without a valid WARC header")
     if len(rest) != int(fields["content-length"]) + 4 or rest[-4:] != b"\r\n\r\n":
         raise ValueError(f"record {fields['warc-record-id']} has a wrong length")
-    http, _, payload = rest[:-4].partition(b"\r\n\r\n")
+    http, payload = b"", rest[:-4]
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
     size = next((int(line[15:]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:")), len(payload))
-    page = lambda name: int(fields[name][10:-1]) if len(fields.get(name, "")) > 11 else None
-    said, kind = fields.get("warc-payload-digest", "").removeprefix("sha1:"), fields["warc-type"]
-    if kind == "response" and (size != len(payload) or said != digest(payload)):
+    page = lambda name: int(found[1]) if (found := re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(name, ""))) else None
+    kind, (method, _, said) = fields["warc-type"], fields.get("warc-payload-digest", "").partition(":")
+    if kind == "response" and (size != len(payload) or method.lower() == "sha1" and said != digest(payload)):
         raise ValueError(f"record {fields['warc-record-id']} has a damaged payload")
     return {
+        "record_id": fields["warc-record-id"],
         "page_id": page("warc-record-id"),
         "url": fields.get("warc-target-uri"),
         "record_type": kind,
         "refers_to": page("warc-refers-to"),
         "payload_bytes": size,
-        "payload_digest": said,
-        "payload": payload if kind == "response" else None,
+        "payload_digest": said if kind == "revisit" else digest(payload),
+        "payload": None if kind == "revisit" else payload,
     }
 
 
@@ -83,7 +94,10 @@ def read_frames(data: bytes) -> Iterator[bytes]:
     at, dictionary = 0, None
     if len(data) >= 8 and struct.unpack_from("<I", data)[0] == DICTIONARY_MAGIC:
         at = 8 + struct.unpack_from("<I", data, 4)[0]
-        dictionary = zstandard.ZstdCompressionDict(data[8:at])
+        content = data[8:at]
+        if content.startswith(FRAME_MAGIC):
+            content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
+        dictionary = zstandard.ZstdCompressionDict(content)
     decoder = zstandard.ZstdDecompressor(dict_data=dictionary)
     while at < len(data):
         frame, parts = decoder.decompressobj(), []
@@ -158,15 +172,15 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
     marked.mapInPandas(write, "file string, records long").write.parquet(f"{folder}/manifest")
 
 
-def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
-    """The records of the archives that the manifest names, each validated.
+def read_archive_files(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+    """The records of all archives at ``path`` (a file, folder or glob), each validated, and the name of their ``file``.
 
     A revisit's ``payload_bytes`` and ``payload_digest`` describe the full
     payload, which the page in ``refers_to`` has. ``payload`` is left out unless
     ``payloads`` is set.
     """
     ship_package(spark)
-    columns = ["page_id long", "url string", "record_type string", "refers_to long", "payload_bytes long", "payload_digest string"]
+    columns = ["record_id string", "page_id long", "url string", "record_type string", "refers_to long", "payload_bytes long", "payload_digest string"]
     columns += ["payload binary"] * payloads
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -186,11 +200,17 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
                         rows = []
                 yield table(rows)
 
+    files = spark.read.format("binaryFile").load(path).select(F.element_at(F.split("path", "/"), -1).alias("file"), "content")
+    return files.mapInPandas(read, ", ".join([*columns, "file string"]))
+
+
+def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
+    """The records of the archives in ``folder`` that the manifest of ``write_archives`` names."""
     manifest = spark.read.parquet(f"{folder}/manifest").select("file")
     if manifest.isEmpty():
-        return spark.createDataFrame([], ", ".join(columns))
-    files = spark.read.format("binaryFile").load(f"{folder}/files").select(F.element_at(F.split("path", "/"), -1).alias("file"), "content")
-    return files.mapInPandas(read, ", ".join([*columns, "file string"])).join(manifest, "file", "left_semi").drop("file")
+        # There is no folder of files then; this reads nothing and has the same columns.
+        return read_archive_files(spark, f"{folder}/manifest", payloads).limit(0).drop("file")
+    return read_archive_files(spark, f"{folder}/files", payloads).join(manifest, "file", "left_semi").drop("file")
 
 
 def run_warc(spark: SparkSession, folder: str) -> DataFrame:
