@@ -3,10 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import scale_dir
 from tests.oracle import assert_matches
-from wxroll.operators.neighbors import neighbor_pairs
+from wxroll.operators.neighbors import neighbor_blocks, neighbor_means, neighbor_pairs
 from wxroll.plans import models
 
 
@@ -34,6 +35,32 @@ def test_neighbor_pairs_match_brute_force(spark):
     assert len(want) > 100
 
 
+def test_values_of_a_dense_network_are_sent_to_few_blocks(spark):
+    rng = np.random.default_rng(4)
+    lat, lon = rng.uniform(47, 47.2, 300), rng.uniform(8, 8.2, 300)
+    stations = spark.createDataFrame(pd.DataFrame({"station_id": np.arange(300), "latitude": lat, "longitude": lon}))
+    receivers, senders = neighbor_blocks(stations, 50.0)
+    assert {len(r.neighbor_ids) for r in receivers.collect()} == {299}
+    assert senders.groupBy("station_id").count().where("count > 8").count() == 0
+
+
+def test_neighbor_means_match_brute_force(spark):
+    rng = np.random.default_rng(5)
+    places = pd.DataFrame({"station_id": np.arange(80), "latitude": rng.uniform(46, 51, 80), "longitude": rng.uniform(7, 12, 80)})
+    stations = spark.createDataFrame(places)
+    values = pd.DataFrame([(s, 202101, t, float(rng.normal())) for s in range(80) for t in range(5) if rng.random() < 0.6])
+    values.columns = ["station_id", "year_month", "slot", "v"]
+    links = neighbor_pairs(stations, 90.0).toPandas()
+    want = links.merge(values.rename(columns={"station_id": "neighbor_id"}), on="neighbor_id")
+    want = want.groupby(["station_id", "slot"])["v"].agg(["count", "mean"])
+    wanted = spark.createDataFrame([(s, 202101) for s in range(80)], "station_id long, year_month int")
+    given = spark.createDataFrame(values).withColumn("year_month", F.col("year_month").cast("int"))
+    got = neighbor_means(given, wanted, stations, ["v"], 90.0).toPandas().set_index(["station_id", "slot"]).sort_index()
+    assert len(want) > 100 and list(got.index) == list(want.index)
+    assert (got["neighbors"] == want["count"]).all()
+    np.testing.assert_allclose(got["v"], want["mean"])
+
+
 def test_seasonal_model_matches_least_squares(spark):
     df = models.run_seasonal_temp_model(spark, scale_dir("sf0.01")).toPandas()
     assert len(df) > 0

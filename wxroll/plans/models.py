@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxroll.operators.neighbors import neighbor_pairs
+from wxroll.functions.timeparts import days_in_month, year_month_days
+from wxroll.operators.neighbors import neighbor_means
 from wxroll.operators.rollups import daily_measures, hourly_partials, monthly_stats
 from wxroll.session import materialize
 from wxroll.sources.readings import COUNTED_READINGS_SQL, read_readings
@@ -20,7 +21,7 @@ def _daily_means(r: DataFrame) -> DataFrame:
     return (
         daily_measures(r, KEYS)
         .where(F.col("temp_mean").isNotNull())
-        .select("station_id", "date", F.col("temp_mean").alias("daily_mean"))
+        .select("station_id", "year_month", "date", F.col("temp_mean").alias("daily_mean"))
     )
 
 
@@ -28,19 +29,11 @@ def neighbor_consistency(
     r: DataFrame, stations: DataFrame, radius_km: float = 50.0, max_departure: float = 5.0
 ) -> DataFrame:
     """Each station's daily mean against the mean of its neighbours' on the same date."""
-    daily = _daily_means(r)
-    pairs = neighbor_pairs(stations, radius_km).select("station_id", "neighbor_id")
-    theirs = daily.select(
-        F.col("station_id").alias("neighbor_id"), "date", F.col("daily_mean").alias("neighbor_daily")
-    )
-    joined = daily.join(pairs, "station_id").join(theirs, ["neighbor_id", "date"])
-    out = joined.groupBy("station_id", "date").agg(
-        F.first("daily_mean").alias("own"),
-        F.count(F.lit(1)).alias("neighbors"),
-        F.avg("neighbor_daily").alias("neighbor_mean"),
-    )
-    departure = F.col("own") - F.col("neighbor_mean")
-    return out.select(
+    daily = materialize(_daily_means(r).withColumn("slot", F.unix_date("date").cast("long")))
+    months = daily.select("station_id", "year_month").distinct()
+    theirs = neighbor_means(daily.withColumnRenamed("daily_mean", "neighbor_mean"), months, stations, ["neighbor_mean"], radius_km)
+    departure = F.col("daily_mean") - F.col("neighbor_mean")
+    return daily.join(theirs, ["station_id", "year_month", "slot"]).select(
         "station_id",
         "date",
         "neighbors",
@@ -171,61 +164,64 @@ def temperature_gap_fill(
     climatology alone is used, and without climatology the neighbours' mean
     temperature. ``source`` says which: observed, interpolated, neighbors,
     climatology, neighbors_only, or none. Windows span one station-month of
-    hours (at most 744 rows).
+    hours (at most 744 rows). Missing hours are added after the window, by the
+    reading before them, so only hours with readings are ordered.
     """
-    h = hourly_partials(r, KEYS).select(
-        "station_id", "year_month", "date", "hour", (F.col("temp_sum") / F.col("temp_n")).alias("temp")
-    )
-    clim = (
-        h.where(F.col("temp").isNotNull())
-        .groupBy("station_id", F.month("date").alias("month"), "hour")
-        .agg(F.avg("temp").alias("clim"))
-    )
-    months = h.select("station_id", "year_month").distinct()
-    ym = F.col("year_month")
-    first = F.make_date((ym / 100).cast("int"), (ym % 100).cast("int"), F.lit(1)).cast("timestamp_ntz")
-    last = F.add_months(first, 1).cast("timestamp_ntz") - F.expr("INTERVAL 1 HOUR")
-    grid = months.select(
-        "station_id", "year_month", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("t")
-    ).select("station_id", "year_month", F.to_date("t").alias("date"), F.hour("t").alias("hour"), "t")
-    obs = h.where(F.col("temp").isNotNull()).select("station_id", "date", "hour", "temp")
-    anomalies = (
-        obs.withColumn("month", F.month("date"))
-        .join(clim, ["station_id", "month", "hour"])
-        .select(
-            F.col("station_id").alias("neighbor_id"),
-            "date",
+    mean = F.when(F.col("station_id").isNotNull(), F.col("temp_sum") / F.col("temp_n"))
+    h = materialize(
+        hourly_partials(r, KEYS).select(
+            "station_id",
+            "year_month",
+            F.month("date").alias("month"),
             "hour",
-            (F.col("temp") - F.col("clim")).alias("anom"),
-            F.col("temp").alias("ntemp"),
+            (F.unix_date("date").cast("long") * 24 + F.col("hour")).alias("slot"),
+            mean.alias("temp"),
         )
     )
-    pairs = neighbor_pairs(stations, radius_km).select("station_id", "neighbor_id")
-    nb = (
-        pairs.join(anomalies, "neighbor_id")
-        .groupBy("station_id", "date", "hour")
-        .agg(F.avg("anom").alias("nb_anom"), F.avg("ntemp").alias("nb_temp"))
-    )
-    g = grid.join(obs, ["station_id", "date", "hour"], "left").withColumn(
-        "x", (F.unix_date("date") * 24 + F.col("hour")).cast("double")
+    obs = h.where(F.col("temp").isNotNull())
+    clim = obs.groupBy("station_id", "month", "hour").agg(F.avg("temp").alias("clim"))
+    anomalies = obs.join(clim, ["station_id", "month", "hour"]).select(
+        "station_id", "year_month", "slot", (F.col("temp") - F.col("clim")).alias("nb_anom"), F.col("temp").alias("nb_temp")
     )
-    before = Window.partitionBy("station_id", "year_month").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy("station_id", "year_month").orderBy("x").rowsBetween(1, Window.unboundedFollowing)
-    seen = F.when(F.col("temp").isNotNull(), F.struct(F.col("x").alias("x"), F.col("temp").alias("v")))
-    g = g.withColumns(
-        {"prev": F.last(seen, ignorenulls=True).over(before), "next": F.first(seen, ignorenulls=True).over(after)}
+    months = h.select("station_id", "year_month").distinct()
+    nb = neighbor_means(anomalies, months, stations, ["nb_anom", "nb_temp"], radius_km).drop("neighbors")
+
+    month = "PARTITION BY station_id, year_month ORDER BY slot"
+    seen = h.withColumn("seen", F.when(F.col("temp").isNotNull(), F.struct(F.col("slot").alias("x"), F.col("temp").alias("v"))))
+    seen = seen.withColumns(
+        {
+            "prev": F.expr(f"last(seen) IGNORE NULLS OVER ({month} ROWS UNBOUNDED PRECEDING)"),
+            "next": F.expr(f"lead(seen) IGNORE NULLS OVER ({month})"),
+            "before": F.expr(f"lag(slot) OVER ({month})"),
+            "after": F.expr(f"lead(slot) OVER ({month})"),
+        }
     )
+    first = F.unix_date(year_month_days(F.col("year_month"))).cast("long") * 24
+    start = F.when(F.col("before").isNull(), first).otherwise(F.col("slot"))
+    end = F.coalesce("after", first + days_in_month(F.col("year_month")) * 24) - 1
+    g = seen.select("station_id", "year_month", "month", "temp", "prev", "next", "slot", F.explode(F.sequence(start, end)).alias("x"))
     gap = F.col("next.x") - F.col("prev.x") - 1
     interpolated = F.when(
-        F.col("prev").isNotNull() & F.col("next").isNotNull() & (gap <= max_interpolated_hours),
-        F.col("prev.v")
-        + (F.col("next.v") - F.col("prev.v")) * (F.col("x") - F.col("prev.x")) / (F.col("next.x") - F.col("prev.x")),
+        (F.col("x") > F.col("slot")) | F.col("temp").isNull() & (F.col("x") == F.col("slot")),
+        F.when(
+            gap <= max_interpolated_hours,
+            F.col("prev.v")
+            + (F.col("next.v") - F.col("prev.v")) * (F.col("x") - F.col("prev.x")) / (F.col("next.x") - F.col("prev.x")),
+        ),
     )
     g = (
-        g.withColumn("interp", interpolated)
-        .withColumn("month", F.month("date"))
+        g.select(
+            "station_id",
+            "year_month",
+            "month",
+            F.pmod("x", F.lit(24)).cast("int").alias("hour"),
+            F.col("x").alias("slot"),
+            F.when(F.col("x") == F.col("slot"), F.col("temp")).alias("temp"),
+            interpolated.alias("interp"),
+        )
         .join(clim, ["station_id", "month", "hour"], "left")
-        .join(nb, ["station_id", "date", "hour"], "left")
+        .join(nb, ["station_id", "year_month", "slot"], "left")
+        .withColumn("date", F.date_from_unix_date(F.floor(F.col("slot") / 24).cast("int")))
     )
     est = (
         F.when(F.col("temp").isNotNull(), F.col("temp"))
