@@ -4,6 +4,8 @@ import datetime as dt
 from collections import Counter
 
 from wxroll.plans import ingest
+from wxroll.sources.csv_readings import COLUMNS, read_csv_lines
+from wxroll.sources.readings import clean_readings
 
 HEADER = "station_id,timestamp,outdoor_temp_data,rain_daily_data,rain_monthly_data,solar_radiation_data,outdoor_humidity_data,received_at"
 AT = "2024-05-01 10:00:00.123456"
@@ -51,3 +53,11 @@ def test_every_line_is_kept_once(spark, tmp_path):
     assert tuple(last)[1:7] == (dt.datetime(2024, 5, 2), -5.0, 1.0, 2.0, 3.0, 40.0)
     assert sorted(str(r.outdoor_temp_data) for r in rows) == sorted(["1.5", "1.5", "None", "1.5", "-0.1", "0.12345678901234568", "-5.0"])
     assert all(r.solar_radiation_data is None for r in rows if r.station_id == 7)
+
+
+def test_each_field_is_converted_once(spark, tmp_path, capsys):
+    (tmp_path / "readings.csv").write_text(",".join(COLUMNS) + "\n")
+    lines = read_csv_lines(spark, str(tmp_path / "readings.csv"))
+    clean_readings(lines.where("reason is null")).explain("extended")
+    plan = capsys.readouterr().out.split("== Physical Plan ==")[0].split("== Optimized Logical Plan ==")[1]
+    assert 0 < plan.count("RLIKE") <= len(COLUMNS) + 2

@@ -34,6 +34,14 @@ def _typed(text: Column, kind: T.DataType) -> Column:
     return F.when(text.rlike(FORMS[kind]), value.try_cast(kind))
 
 
+def _once(fields: Column) -> Column:
+    """The fields of a struct as columns that are computed once per row.
+
+    A generator, unlike a projection, is never repeated in the expressions that use its columns.
+    """
+    return F.inline(F.array(fields))
+
+
 def read_csv_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Every data line of the CSV files: ``file``, ``line``, ``reason`` and the raw readings columns.
 
@@ -55,28 +63,30 @@ def read_csv_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     )
     parts = ", ".join(f"f{i} string" for i in range(len(COLUMNS)))
     options = {"quote": '"', "escape": '"', "columnNameOfCorruptRecord": "bad", "mode": "PERMISSIVE"}
-    # A generator, unlike a projection, is never repeated in the expressions that use its columns.
-    fields = F.inline(F.array(F.from_csv("line", f"{parts}, bad string", options)))
-    parsed = lines.select("*", fields).join(bounded_broadcast(headers, MAX_BROADCAST_FILES), "file", "left")
-    texts = F.array(*[F.col(f"f{i}") for i in range(len(COLUMNS))])
-    named = parsed.where(F.col("header").isNull() | (F.col("line") != F.col("header"))).select(
+    parsed = lines.select("*", _once(F.from_csv("line", f"{parts}, bad string", options)))
+    parsed = parsed.join(bounded_broadcast(headers, MAX_BROADCAST_FILES), "file", "left")
+    parsed = parsed.where(F.col("header").isNull() | (F.col("line") != F.col("header"))).select(
         "file",
         "line",
         "names",
         (F.col("bad").isNotNull() | (F.col("line") == "")).alias("bad"),
-        *[F.nullif(F.get(texts, F.array_position("names", F.lit(c)).cast("int") - 1), F.lit("")).alias(f"_{c}") for c in COLUMNS],
+        F.array(*[F.nullif(f"f{i}", F.lit("")) for i in range(len(COLUMNS))]).alias("texts"),
     )
-    values = {f.name: _typed(F.col(f"_{f.name}"), f.dataType) for f in RAW_READINGS_SCHEMA}
+    by_name = [F.get("texts", F.array_position("names", F.lit(c)).cast("int") - 1).alias(f"_{c}") for c in COLUMNS]
+    named = parsed.select("file", "line", "names", "bad", _once(F.struct(*by_name)))
+    values = [_typed(F.col(f"_{f.name}"), f.dataType).alias(f.name) for f in RAW_READINGS_SCHEMA]
+    counted = parse_wall_clock(F.col("_timestamp")).isNotNull().alias("counted")
+    typed = named.select("*", _once(F.struct(*values, counted)))
     unreadable = F.lit(False)
-    for name, value in values.items():
-        unreadable |= F.col(f"_{name}").isNotNull() & value.isNull()
+    for c in COLUMNS:
+        unreadable |= F.col(f"_{c}").isNotNull() & F.col(c).isNull()
     reason = (
         F.when(F.col("names").isNull(), F.lit("header"))
         .when(F.col("bad"), F.lit("fields"))
         .when(unreadable, F.lit("value"))
-        .when(parse_wall_clock(F.col("_timestamp")).isNull(), F.lit("timestamp"))
+        .when(~F.col("counted"), F.lit("timestamp"))
     )
-    data = named.select("file", "line", reason.alias("reason"), *[v.alias(c) for c, v in values.items()])
+    data = typed.select("file", "line", reason.alias("reason"), *COLUMNS)
     again = headers.where("copies > 1").select(
         "file", F.explode(F.array_repeat("header", F.col("copies").cast("int") - 1)).alias("line"), F.lit("repeated header").alias("reason")
     )
