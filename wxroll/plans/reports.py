@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wxroll.config import DEFAULT_THRESHOLDS, Thresholds
 from wxroll.functions.timeparts import days_in_month
 from wxroll.operators.rollups import (
+    MICRO,
     daily_measures,
     day_classes as day_class_rows,
     hourly_partials,
@@ -120,8 +121,13 @@ def diurnal_profile(r: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFr
 
 
 def hourly_irradiance(r: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Hourly mean irradiance with the mean-rule and sum-rule sunny flags."""
+    """Hourly mean irradiance with the mean-rule and sum-rule sunny flags.
+
+    Light is summed in millionths, so the order in which readings are read does not change the sums.
+    """
     h = hourly_partials(r, KEYS)
+    exact = F.when(F.col("solar_exact_n") == F.col("solar_n"), F.col("solar_exact_sum") / F.lit(float(MICRO)))
+    h = h.withColumn("solar_sum", F.coalesce(exact, "solar_sum"))
     irradiance = F.when(
         F.col("solar_n") > 0, F.col("solar_sum") / F.col("solar_n") * F.lit(th.irradiance_factor)
     )
