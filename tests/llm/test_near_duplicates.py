@@ -68,6 +68,26 @@ def test_copies_near_the_threshold(spark):
     check(spark, rows)
 
 
+def test_few_unlinked_texts_are_compared_whole(spark, monkeypatch):
+    """Made-up words: texts of one origin share signatures, but any two have only some 63 % of their shingles in common."""
+    rnd = random.Random(11)
+    origin, docs = [f"w{i}" for i in range(400)], []
+    for doc in range(60):
+        text = list(origin)
+        for place in rnd.sample(range(400), 10):
+            text[place] = f"d{doc}x{place}"
+        docs.append((doc, " ".join(text)))
+    compared, linked = [], near_duplicates.linked
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return linked(pairs, sets)
+
+    monkeypatch.setattr(near_duplicates, "linked", counted)
+    check(spark, docs)
+    assert sum(compared) < len(docs)
+
+
 def test_no_documents(spark):
     check(spark, [])
 

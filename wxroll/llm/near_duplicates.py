@@ -15,9 +15,9 @@ from operator import add, or_
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
 from wxroll.llm.components import connected_components
@@ -34,14 +34,15 @@ PARTITIONS = 40
 SMALL = 60
 #: Common partitions that a pair of larger sets needs to be compared (fewer: 3 in a million at 0.75).
 AGREEING = 3
-#: Shingles of the largest sets of a band that are sampled, as bits of a map, to estimate similarity
-#: before whole sets are compared. An estimate under ALIKE percent is over 4 standard deviations below 75.
+#: Maps of sets are compared before whole sets are. In bands up to this size they cover all shingles and rule out no linked pair.
+WHOLE = 1200
+#: Shingles of the largest sets of a larger band that are sampled for maps. A sample under ALIKE percent
+#: is over 4 standard deviations below 75.
 SAMPLE = 400
 ALIKE = 64
-#: The same for sets up to SAMPLE, whose samples are whole: only shingles that share a bit blur the estimate.
-ALIKE_WHOLE = 71
 #: 64-bit words of a map.
 MAP_WORDS = 16
+MAP = [f"w{i}" for i in range(MAP_WORDS)]
 #: Rows of two short columns (some 30 MB) up to which a table is sent to all executors.
 SMALL_TABLE = 1_000_000
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
@@ -87,8 +88,8 @@ def largest_size(band: int) -> int:
     return largest
 
 
-#: Numbers of bands of small sets, and of sets that are sampled whole.
-SMALL_BANDS, WHOLE_BANDS = (next(band for band in range(99) if largest_size(band) > size) for size in (SMALL, SAMPLE))
+#: Numbers of bands of small sets, and of sets whose maps cover all shingles.
+SMALL_BANDS, WHOLE_BANDS = (next(band for band in range(99) if largest_size(band) > size) for size in (SMALL, WHOLE))
 
 
 @lru_cache(100_000)
@@ -169,6 +170,47 @@ def sets_of(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     return sets.join(bounded_broadcast(nodes.toDF("node").distinct(), SMALL_TABLE), "node", "left_semi")
 
 
+@F.pandas_udf(StructType([StructField(name, LongType()) for name in (*MAP, "sampled")]))
+def mapped(sets: pd.Series, band: pd.Series) -> pd.DataFrame:
+    """Maps of all shingles, or in large bands of those that every set samples alike, and how many these are.
+
+    A bit tells whether an odd number of shingles fall on it. Shingles that two sets have in common
+    change both maps alike, so the sets differ in at least as many shingles as their maps do in bits.
+    """
+    maps, counts = np.zeros((len(sets), MAP_WORDS * 64), np.uint8), np.zeros(len(sets), np.int64)
+    for k, (hashes, number) in enumerate(zip(sets, band)):
+        values = np.frombuffer(hashes, np.uint64)
+        if number >= WHOLE_BANDS:
+            values = values[(values & np.uint64(0xFFFFF)) * np.uint64(largest_size(number)) < np.uint64(SAMPLE << 20)]
+        places = (values >> np.uint64(32)) % np.uint64(MAP_WORDS * 64)
+        maps[k], counts[k] = np.bincount(places.astype(np.int64), minlength=MAP_WORDS * 64) & 1, len(values)
+    return pd.DataFrame(np.packbits(maps, axis=1).view(np.int64), columns=MAP).assign(sampled=counts)
+
+
+def map_columns() -> list[Column]:
+    """The fields of ``map`` as plain columns that are never null, which keep the code of joins short: the JVM leaves overlong code uncompiled."""
+    return [F.coalesce(F.col("map")[name], F.lit(0)).cast("long").alias(name) for name in (*MAP, "sampled")]
+
+
+def differing_bits() -> Column:
+    """In how many bits the maps of ``l`` and ``r`` differ."""
+    return reduce(add, (F.bit_count(F.col(f"l.{w}").bitwiseXOR(F.col(f"r.{w}"))) for w in MAP))
+
+
+def may_be_similar(percent: int | Column) -> Column:
+    """Whether the samples of ``l`` and ``r`` can have this similarity, by the bits in which their maps differ."""
+    return (100 + percent) * differing_bits() <= (100 - percent) * (F.col("l.sampled") + F.col("r.sampled"))
+
+
+def without_unlike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs of nodes (``a``, ``b``) but for those whose maps rule out a link, so that fewer whole sets are sent around."""
+    pairs = materialize(pairs)
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    maps = sets_of(nodes, sets).select("node", mapped("hashes", F.lit(0)).alias("map")).select("node", *map_columns())
+    both = pairs.join(maps.alias("l"), F.col("a") == F.col("l.node")).join(maps.alias("r"), F.col("b") == F.col("r.node"))
+    return both.where(may_be_similar(SIMILAR)).select("a", "b")
+
+
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs of nodes (``a``, ``b``) whose whole sets are similar enough."""
 
@@ -182,29 +224,15 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     pairs = materialize(pairs)
     first, second = (sets_of(pairs.select(n), sets).select(F.col("node").alias(n), F.col("hashes").alias(f"set_{n}")) for n in "ab")
-    return pairs.join(first, "a").join(second, "b").where(similar("set_a", "set_b")).select("a", "b")
-
-
-@F.pandas_udf(StructType([StructField(f"w{i}", LongType()) for i in range(MAP_WORDS)] + [StructField("bits", LongType()), StructField("small", ArrayType(LongType()))]))
-def sampled(sets: pd.Series, band: pd.Series) -> pd.DataFrame:
-    """Bit maps of the shingles that every set of a band samples alike, their numbers of set bits, and the whole sets of small bands."""
-    maps = np.zeros((len(sets), MAP_WORDS * 64), np.uint8)
-    for bits, hashes, number in zip(maps, sets, band):
-        values = np.frombuffer(hashes, np.uint64)
-        chosen = values[(values & np.uint64(0xFFFFF)) * np.uint64(largest_size(number)) < np.uint64(SAMPLE << 20)]
-        bits[(chosen >> np.uint64(32)) % np.uint64(MAP_WORDS * 64)] = 1
-    small = [np.frombuffer(hashes, np.int64) if number < SMALL_BANDS else None for hashes, number in zip(sets, band)]
-    found = pd.DataFrame(np.packbits(maps, axis=1).view(np.int64), columns=[f"w{i}" for i in range(MAP_WORDS)])
-    return found.assign(bits=maps.sum(axis=1, dtype=np.int64), small=pd.Series(small, dtype=object))
+    return first.join(bounded_broadcast(pairs, SMALL_TABLE), "a").join(second, "b").where(similar("set_a", "set_b")).select("a", "b")
 
 
 def unlinked_candidates(shared: DataFrame, found: DataFrame, sizes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of nodes (``a``, ``b``) of different components in ``found`` that may be similar, and how ``alike`` they seem.
+    """Pairs of nodes (``a``, ``b``) of different components in ``found`` that may be similar, and how many bits of their maps are ``differing``.
 
     Larger sets must agree in several partitions, so each set can leave out its most
     frequent signatures but for one: the rarest common one of such a pair is never among them.
     """
-    words = [f"w{i}" for i in range(MAP_WORDS)]
     placed = shared.drop("central").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("holders"))
     placed = placed.join(mixed.where("low < high").select("signature", "holders"), "signature")
@@ -212,24 +240,15 @@ def unlinked_candidates(shared: DataFrame, found: DataFrame, sizes: DataFrame, s
     placed = placed.withColumn("frequent", frequent).where((F.col("frequent") >= AGREEING) | (F.col("band") < SMALL_BANDS))
     held = placed.groupBy("node", "band").agg(F.sort_array(F.collect_set("signature")).alias("held"), F.min("component").alias("component"))
     held = materialize(held.join(sizes, "node"))
-    samples = held.join(sets_of(held.select("node"), sets), "node").withColumn("sample", sampled("hashes", "band"))
-    # Plain columns that are never null keep the code of the join below short: the JVM leaves overlong code uncompiled.
-    numbers = [F.coalesce(F.col("sample")[name], F.lit(0)).cast("long").alias(name) for name in (*words, "bits")]
-    samples = materialize(samples.select("*", *numbers, "sample.small").drop("hashes", "sample"))
+    samples = held.join(sets_of(held.select("node"), sets), "node").withColumn("map", mapped("hashes", "band"))
+    samples = materialize(samples.select("*", *map_columns()).drop("hashes", "map"))
     apart = samples.select("*", F.posexplode("held").alias("place", "signature"))
     apart = apart.withColumn("smaller", F.slice("held", F.lit(1), F.col("place"))).drop("held", "place")
     # The rows are few but meet often: a fixed number of partitions keeps all cores busy.
     apart = apart.repartition(int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions")), "signature")
 
     left, right = apart.alias("l"), apart.alias("r")
-    either = reduce(add, (F.bit_count(F.col(f"l.{w}").bitwiseOR(F.col(f"r.{w}"))) for w in words))
-    # Bits of both maps are counted twice in the sum.
-    bits = F.col("l.bits") + F.col("r.bits")
-    alike = 100 * bits >= F.when(F.col("l.band") < WHOLE_BANDS, 100 + ALIKE_WHOLE).otherwise(100 + ALIKE) * either
-    # One collision in the map weighs too much for small sets, so these are compared whole.
-    common = F.size(F.array_intersect("l.small", "r.small"))
-    whole = 100 * common >= SIMILAR * (F.col("l.n_shingles") + F.col("r.n_shingles") - common)
-    alike = F.when(F.col("l.band") < SMALL_BANDS, whole).otherwise(alike)
+    alike = may_be_similar(F.when(F.col("l.band") < WHOLE_BANDS, SIMILAR).otherwise(ALIKE))
     sized = 100 * F.least("l.n_shingles", "r.n_shingles") >= SIMILAR * F.greatest("l.n_shingles", "r.n_shingles")
     # A pair with several common signatures is met at the smallest one, in the last band that it shares.
     # Both sides use the same columns, so that Spark shuffles them once.
@@ -238,7 +257,7 @@ def unlinked_candidates(shared: DataFrame, found: DataFrame, sizes: DataFrame, s
     # Most repeated meetings show in the first signatures, which are quick to look up.
     met_before = reduce(or_, (F.coalesce(F.array_contains("r.smaller", F.get("l.smaller", F.lit(i))), F.lit(False)) for i in range(3)))
     met = (F.col("l.signature") == F.col("r.signature")) & (F.col("l.component") < F.col("r.component")) & last_band & sized & ~met_before & alike & smallest
-    return left.join(right, met).select(F.col("l.node").alias("a"), F.col("r.node").alias("b"), (bits / either).alias("alike"))
+    return left.join(right, met).select(F.col("l.node").alias("a"), F.col("r.node").alias("b"), differing_bits().alias("differing"))
 
 
 def apart_in(pairs: DataFrame, found: DataFrame) -> DataFrame:
@@ -280,13 +299,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     led = shared.join(bounded_broadcast(leaders, SMALL_TABLE), "signature").where("node != leader")
     ties = led.groupBy(F.col("node").alias("a"), F.col("leader").alias("b")).agg(F.count("*").alias("n"), F.min("band").alias("band"))
     ties = ties.where((F.col("n") >= AGREEING) | (F.col("band") < SMALL_BANDS))
-    links = materialize(linked(ties.select("a", "b"), sets))
+    links = materialize(linked(without_unlike(ties.select("a", "b"), sets), sets))
     found = materialize(connected_components(links))
     sizes = filled.select("node", "n_shingles", F.col("bands")[0]["band"].alias("own_band")).distinct()
-    others = materialize(unlinked_candidates(shared, found, sizes, sets).groupBy("a", "b").agg(F.max("alike").alias("alike")))
+    others = materialize(unlinked_candidates(shared, found, sizes, sets).groupBy("a", "b").agg(F.min("differing").alias("differing")))
     # The closest partner of each node joins most groups; then few pairs are left to compare.
-    closest = others.groupBy("a").agg(F.max_by("b", "alike").alias("b"))
-    closest = closest.union(others.groupBy("b").agg(F.max_by("a", "alike").alias("a")).select("a", "b")).distinct()
+    closest = others.groupBy("a").agg(F.min_by("b", "differing").alias("b"))
+    closest = closest.union(others.groupBy("b").agg(F.min_by("a", "differing").alias("a")).select("a", "b")).distinct()
     for ahead in (True, False):
         more = materialize(linked(closest if ahead else apart_in(others, found), sets))
         if not more.isEmpty():
